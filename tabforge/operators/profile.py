@@ -135,6 +135,16 @@ def sample_skewness(df: DataFrame, cols: list[str]) -> DataFrame:
     return long.select("column", F.when(F.col("s1") > 0, F.col("s0")).cast("double").alias("skew"))
 
 
+def pearson(a: Column, b: Column) -> Column:
+    """Pearson correlation over rows where both are present, from numerically stable
+    central moments; null when fewer than two rows or either side is constant."""
+    both = a.isNotNull() & b.isNotNull() & ~F.isnan(a) & ~F.isnan(b)
+    x, y = F.when(both, a), F.when(both, b)
+    den = F.sqrt(F.var_pop(x) * F.var_pop(y))
+    r = F.when(F.count(x) >= 2, F.try_divide(F.covar_pop(x, y), den))
+    return F.when(r.isNotNull() & ~F.isnan(r), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
 def _pairs(cols: list[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
 
@@ -146,7 +156,7 @@ def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     for k, (i, j) in enumerate(pairs):
         a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
         aggs.append(F.count_if(a.isNotNull() & b.isNotNull()).alias(f"__n{k}"))
-        aggs.append(F.corr(a, b).alias(f"__r{k}"))
+        aggs.append(pearson(a, b).alias(f"__r{k}"))
     row = df.agg(*aggs)
     structs = []
     for k, (i, j) in enumerate(pairs):
@@ -183,7 +193,7 @@ def spearman_matrix(df: DataFrame, cols: list[str], key: str, buckets: int | Non
     rx = average_ranks(stacked, "x", ["pair"], buckets).select("pair", "x", F.col("rank").alias("rx"))
     ry = average_ranks(stacked, "y", ["pair"], buckets).select("pair", "y", F.col("rank").alias("ry"))
     ranked = stacked.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
-    per_pair = ranked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("rho"))
+    per_pair = ranked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), pearson(F.col("rx"), F.col("ry")).alias("rho"))
     names = spark.createDataFrame([(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)], "pair int, a string, b string")
     joined = names.join(per_pair, "pair", "left").select(
         "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
@@ -210,7 +220,7 @@ def target_correlations(df: DataFrame, cols: list[str], target: str, top: int =
     aggs = []
     for k, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs += [F.count_if(x.isNotNull() & ~F.isnan(x) & t.isNotNull()).alias(f"__n{k}"), F.corr(x, t).alias(f"__r{k}")]
+        aggs += [F.count_if(x.isNotNull() & ~F.isnan(x) & t.isNotNull()).alias(f"__n{k}"), pearson(x, t).alias(f"__r{k}")]
     row = df.agg(*aggs)
     long = one_row_to_long(row, {c: [f"__n{k}", f"__r{k}"] for k, c in enumerate(cols)})
     r = F.when(F.isnan("s1") | (F.col("s0") < 2), F.lit(None)).otherwise(F.col("s1"))
