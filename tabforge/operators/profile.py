@@ -150,23 +150,27 @@ def _pairs(cols: list[str]) -> list[tuple[int, int]]:
 
 
 def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """a, b, n, r over pairwise-complete rows for every ordered pair (a = b included)."""
-    aggs = []
+    """a, b, n, r over pairwise-complete rows for every ordered pair (a = b included).
+
+    Rows are stacked once per unordered pair where both values are present and
+    the moments are combined per pair with partial aggregation, which keeps the
+    generated code small however many columns there are.
+    """
+    spark = df.sparkSession
     pairs = _pairs(cols)
-    for k, (i, j) in enumerate(pairs):
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs.append(F.count_if(a.isNotNull() & b.isNotNull()).alias(f"__n{k}"))
-        aggs.append(pearson(a, b).alias(f"__r{k}"))
-    row = df.agg(*aggs)
-    structs = []
-    for k, (i, j) in enumerate(pairs):
-        r = F.col(f"__r{k}")
-        r = F.when(F.isnan(r), F.lit(None)).otherwise(r)
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        for a, b in {(cols[i], cols[j]), (cols[j], cols[i])}:
-            structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"__n{k}").alias("n"), r.alias("r")))
-    return row.select(F.inline(F.array(*structs)))
+    d = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    ok = {c: F.col(c).isNotNull() & ~F.isnan(F.col(c)) for c in cols}
+    stacked = d.select(F.explode(F.array(*[
+        F.when(ok[cols[i]] & ok[cols[j]], F.struct(F.lit(k).alias("pair"), F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y")))
+        for k, (i, j) in enumerate(pairs)
+    ])).alias("p")).where(F.col("p").isNotNull()).select("p.*")
+    per = stacked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
+    names = spark.createDataFrame([(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)], "pair int, a string, b string")
+    j = names.join(per, "pair", "left").select(
+        "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.when(F.col("a") == F.col("b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r")).alias("r"),
+    )
+    return j.unionByName(j.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r"))
 
 
 def spearman_matrix(df: DataFrame, cols: list[str], key: str, buckets: int | None = None) -> DataFrame:
@@ -216,18 +220,16 @@ def spearman_matrix(df: DataFrame, cols: list[str], key: str, buckets: int | Non
 def target_correlations(df: DataFrame, cols: list[str], target: str, top: int = 10,
                         above: float = 0.02, below: float = -0.01) -> DataFrame:
     """column, n, r, rank, keep: features ranked by correlation with ``target``."""
-    t = F.col(target).cast("double")
-    aggs = []
-    for k, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.count_if(x.isNotNull() & ~F.isnan(x) & t.isNotNull()).alias(f"__n{k}"), pearson(x, t).alias(f"__r{k}")]
-    row = df.agg(*aggs)
-    long = one_row_to_long(row, {c: [f"__n{k}", f"__r{k}"] for k, c in enumerate(cols)})
-    r = F.when(F.isnan("s1") | (F.col("s0") < 2), F.lit(None)).otherwise(F.col("s1"))
-    long = long.select("column", F.col("s0").alias("n"), r.alias("r"))
+    long = to_long(df.withColumn("__t", F.col(target).cast("double")), ["__t"], cols)
+    x, t = F.col("value"), F.col("__t")
+    per = long.groupBy("column").agg(
+        F.count_if(x.isNotNull() & ~F.isnan(x) & t.isNotNull()).alias("n"), pearson(x, t).alias("r")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    per = names.join(per, "column", "left").select("column", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r")
     # One row per feature column: ordering this small table needs no distribution.
     w = Window.partitionBy(F.col("r").isNull()).orderBy(F.col("r").desc(), F.col("column").asc())
-    ranked = long.withColumn("rank", F.when(F.col("r").isNotNull(), F.row_number().over(w)))
+    ranked = per.withColumn("rank", F.when(F.col("r").isNotNull(), F.row_number().over(w)))
     keep = F.coalesce((F.col("rank") <= top) | (F.col("r") > above) | (F.col("r") < below), F.lit(False))
     return ranked.select("column", "n", "r", F.col("rank").cast("int"), keep.alias("keep"))
 
