@@ -56,6 +56,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tab
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", os.environ.get("TABFORGE_DRIVER_MEMORY", "8g"))
     )
     spark = builder.getOrCreate()
