@@ -85,3 +85,36 @@ with d as (select distinct incident_id, pddistrict, dates, ingested_at from inci
 select pddistrict, dates::date as day, count(*)::bigint as n from d
 where not (ingested_at > dates + interval 30 day) group by 1, 2
 """
+
+
+def score_arrivals(spark: SparkSession, source: str, model_dir: str, folder: str) -> DataFrame:
+    """Score test reports as they arrive with the saved category model.
+
+    Reports are de-duplicated in stream state; every batch appends its
+    (incident_id, category, probability) rows to its own folder, so a replay
+    after a stop rewrites the same rows and the union has no repeats.
+    """
+    from tabforge.plans.incident_model import CategoryModel
+
+    model = CategoryModel.load(spark, model_dir)
+    stream = file_stream(spark, source, INCIDENTS_SCHEMA).where(F.col("split") == "test").dropDuplicates(["incident_id"])
+    out = f"{folder}/scores"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(model.predict_long(batch), out, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(handle), f"{folder}/checkpoint")
+    schema = T.StructType([T.StructField("incident_id", T.LongType()), T.StructField("category", T.StringType()),
+                           T.StructField("probability", T.DoubleType())])
+    return read_log(spark, out, schema).drop("batch_id")
+
+
+def incident_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tabforge.plans.incident_model import CategoryModel, split_rows
+    from tabforge.sources.tables import read_table
+
+    source = table_path(tables_dir, "incidents")
+    folder = run_folder(spark, "incident_scoring", source)
+    train, all_rows = split_rows(read_table(spark, tables_dir, "incidents"))
+    CategoryModel.fit(train, all_rows).save(f"{folder}/model")
+    return score_arrivals(spark, source, f"{folder}/model", folder)
