@@ -141,7 +141,10 @@ def pearson(a: Column, b: Column) -> Column:
     both = a.isNotNull() & b.isNotNull() & ~F.isnan(a) & ~F.isnan(b)
     x, y = F.when(both, a), F.when(both, b)
     den = F.sqrt(F.var_pop(x) * F.var_pop(y))
-    r = F.when(F.count(x) >= 2, F.try_divide(F.covar_pop(x, y), den))
+    # A constant side is detected exactly: merged partial moments of equal
+    # values can leave a variance of rounding noise instead of zero.
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.when((F.count(x) >= 2) & varies, F.try_divide(F.covar_pop(x, y), den))
     return F.when(r.isNotNull() & ~F.isnan(r), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
@@ -158,12 +161,12 @@ def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     spark = df.sparkSession
     pairs = _pairs(cols)
-    d = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    ok = {c: F.col(c).isNotNull() & ~F.isnan(F.col(c)) for c in cols}
-    stacked = d.select(F.explode(F.array(*[
-        F.when(ok[cols[i]] & ok[cols[j]], F.struct(F.lit(k).alias("pair"), F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y")))
-        for k, (i, j) in enumerate(pairs)
-    ])).alias("p")).where(F.col("p").isNotNull()).select("p.*")
+    vals = F.array(*[F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in cols])
+    d = df.select(vals.alias("v"))
+    complete = F.filter(_pair_table(pairs), lambda s: F.col("v")[s["i"]].isNotNull() & F.col("v")[s["j"]].isNotNull())
+    stacked = d.select(F.explode(F.transform(complete, lambda s: F.struct(
+        s["pair"].alias("pair"), F.col("v")[s["i"]].alias("x"), F.col("v")[s["j"]].alias("y"),
+    ))).alias("p")).select("p.*")
     per = stacked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
     names = spark.createDataFrame([(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)], "pair int, a string, b string")
     j = names.join(per, "pair", "left").select(
@@ -173,43 +176,75 @@ def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return j.unionByName(j.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r"))
 
 
-def spearman_matrix(df: DataFrame, cols: list[str], key: str, buckets: int | None = None) -> DataFrame:
+def spearman_matrix(df: DataFrame, cols: list[str], buckets: int | None = None) -> DataFrame:
     """a, b, n, rho: Pearson correlation of average ranks over pairwise-complete rows.
 
-    Ranks depend on which rows are complete for the pair, so each unordered pair
-    is ranked on its own rows: rows are stacked per pair, values ranked per
-    (pair, side) with the distributed prefix sums, and the ranks joined back.
+    A value's rank depends on which rows are complete for the pair, so each
+    value of column a is ranked once per partner b by counting, per distinct
+    value, the rows where b is also present (one weight per partner, carried by
+    a presence bit mask).  The distributed prefix sums rank all partners at
+    once over p x n values; the ranks return to their rows, and every pair's
+    moments are then combined map-side straight from each row's rank arrays,
+    so the n x p^2 pair values are never shuffled.  Rows are told apart by a
+    generated row id, so repeated rows and repeated keys are each counted.
     """
+    p = len(cols)
+    if p > 62:
+        return _spearman_by_pairs(df, cols, buckets)
     spark = df.sparkSession
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    d = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
-    present = {c: F.col(c).isNotNull() & ~F.isnan(F.col(c)) for c in cols}
-    stacked = d.select(
-        key,
-        F.explode(
-            F.array(*[
-                F.when(present[cols[i]] & present[cols[j]],
-                       F.struct(F.lit(k).alias("pair"), F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y")))
-                for k, (i, j) in enumerate(pairs)
-            ])
-        ).alias("p"),
-    ).where(F.col("p").isNotNull()).select(key, "p.pair", "p.x", "p.y")
-    rx = average_ranks(stacked, "x", ["pair"], buckets).select("pair", "x", F.col("rank").alias("rx"))
-    ry = average_ranks(stacked, "y", ["pair"], buckets).select("pair", "y", F.col("rank").alias("ry"))
-    ranked = stacked.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
-    per_pair = ranked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), pearson(F.col("rx"), F.col("ry")).alias("rho"))
+    key = "__row"
+    d = df.select(F.monotonically_increasing_id().alias(key),
+                  *[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in cols])
+    mask = F.lit(0).cast("long")
+    for j, c in enumerate(cols):
+        mask = mask.bitwiseOR(F.shiftleft(F.col(c).isNotNull().cast("long"), j))
+    long = d.select(key, mask.alias("mask"), F.explode(F.array(*[
+        F.struct(F.lit(j).alias("a"), F.col(c).alias("v")) for j, c in enumerate(cols)
+    ])).alias("e")).select(key, "mask", "e.a", "e.v").where(F.col("v").isNotNull())
+    def bit(j):
+        return F.shiftright(F.col("mask"), j).bitwiseAND(F.lit(1))
+    counts = long.groupBy("a", "v").agg(*[F.sum(bit(j)).alias(f"c{j}") for j in range(p)])
+    ps = prefix_sums(counts, ["v"], [f"c{j}" for j in range(p)], ["a"], buckets)
+    ranks = ps.select("a", "v", F.array(*[
+        (F.col(f"c{j}_before") + (F.col(f"c{j}") + F.lit(1)) / F.lit(2.0)) for j in range(p)
+    ]).alias("r"))
+    per_row = long.join(ranks, ["a", "v"]).groupBy(key).agg(
+        F.first("mask").alias("mask"), F.map_from_entries(F.collect_list(F.struct("a", "r"))).alias("R"))
+    pairs = [(i, j) for i in range(p) for j in range(i + 1, p)]
+
+    # The pair list is one constant array (with each pair's bit mask) and the
+    # per-row work is a filter and a transform over it, so the generated code
+    # does not grow with p^2.
+    complete = F.filter(_pair_table(pairs), lambda s: F.col("mask").bitwiseAND(s["m"]) == s["m"])
+    stacked = per_row.select(F.explode(F.transform(complete, lambda s: F.struct(
+        s["pair"].alias("pair"),
+        F.element_at(F.col("R"), s["i"])[s["j"]].alias("x"),
+        F.element_at(F.col("R"), s["j"])[s["i"]].alias("y"),
+    ))).alias("e")).select("e.*")
+    per_pair = stacked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), pearson(F.col("x"), F.col("y")).alias("rho"))
+    return _spearman_assemble(spark, d, cols, pairs, per_pair)
+
+
+def _pair_table(pairs: list[tuple[int, int]]) -> Column:
+    """Constant array of (pair, i, j, m) structs, m the pair's bit mask (columns
+    beyond 62 get none); folded to one literal by the optimizer."""
+    def m(i, j):
+        return ((1 << i) | (1 << j)) if max(i, j) < 63 else 0
+    return F.array(*[F.struct(F.lit(k).alias("pair"), F.lit(i).alias("i"), F.lit(j).alias("j"),
+                              F.lit(m(i, j)).cast("long").alias("m"))
+                     for k, (i, j) in enumerate(pairs)])
+
+
+def _spearman_assemble(spark, d: DataFrame, cols: list[str], pairs, per_pair: DataFrame) -> DataFrame:
     names = spark.createDataFrame([(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)], "pair int, a string, b string")
     joined = names.join(per_pair, "pair", "left").select(
-        "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.when(F.isnan("rho"), F.lit(None)).otherwise(F.col("rho")).alias("rho"),
-    )
+        "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.col("rho"))
     mirrored = joined.select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "rho")
     # Diagonal: a column against itself over its non-null rows; 1 unless constant.
     diag_aggs = []
     for k, c in enumerate(cols):
-        diag_aggs += [F.count_if(present[c]).alias(f"__n{k}"), F.stddev_pop(F.when(present[c], F.col(c))).alias(f"__s{k}")]
-    diag_row = d.agg(*diag_aggs)
-    diag = diag_row.select(F.inline(F.array(*[
+        diag_aggs += [F.count(F.col(c)).alias(f"__n{k}"), F.stddev_pop(F.col(c)).alias(f"__s{k}")]
+    diag = d.agg(*diag_aggs).select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("a"), F.lit(c).alias("b"), F.col(f"__n{k}").alias("n"),
                  F.when((F.col(f"__n{k}") >= 2) & (F.col(f"__s{k}") > 0), F.lit(1.0)).alias("rho"))
         for k, c in enumerate(cols)
@@ -217,6 +252,23 @@ def spearman_matrix(df: DataFrame, cols: list[str], key: str, buckets: int | Non
     return joined.unionByName(mirrored).unionByName(diag)
 
 
+def _spearman_by_pairs(df: DataFrame, cols: list[str], buckets: int | None = None) -> DataFrame:
+    """Wide-table variant: rows stacked per pair, ranked per (pair, side), joined back."""
+    spark = df.sparkSession
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    d = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in cols])
+    vals = F.array(*[F.col(c) for c in cols])
+    complete = F.filter(_pair_table(pairs), lambda s: vals[s["i"]].isNotNull() & vals[s["j"]].isNotNull())
+    stacked = d.select(F.explode(F.transform(complete, lambda s: F.struct(
+        s["pair"].alias("pair"), vals[s["i"]].alias("x"), vals[s["j"]].alias("y"),
+    ))).alias("p")).select("p.pair", "p.x", "p.y")
+    rx = average_ranks(stacked, "x", ["pair"], buckets).select("pair", "x", F.col("rank").alias("rx"))
+    ry = average_ranks(stacked, "y", ["pair"], buckets).select("pair", "y", F.col("rank").alias("ry"))
+    ranked = stacked.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
+    per_pair = ranked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), pearson(F.col("rx"), F.col("ry")).alias("rho"))
+    return _spearman_assemble(spark, d, cols, pairs, per_pair)
+
+
 def target_correlations(df: DataFrame, cols: list[str], target: str, top: int = 10,
                         above: float = 0.02, below: float = -0.01) -> DataFrame:
     """column, n, r, rank, keep: features ranked by correlation with ``target``."""

@@ -35,7 +35,8 @@ def price_features(h: DataFrame) -> tuple[DataFrame, DataFrame]:
     skew = {r["column"]: r["skew"] for r in sample_skewness(train, nums).collect()}
     logged = {c: F.log1p(F.col(c).cast("double")) if (skew.get(c) or 0) > SKEW_THRESHOLD else F.col(c).cast("double")
               for c in nums}
-    prep = lambda df: df.select(KEY, F.log1p(TARGET).alias("label"), *[e.alias(c) for c, e in logged.items()], *texts)
+    def prep(df):
+        return df.select(KEY, F.log1p(TARGET).alias("label"), *[e.alias(c) for c, e in logged.items()], *texts)
     tr, te = prep(train), prep(h.where(F.col(TARGET).isNull()))
     means = tr.agg(*[F.avg(c).alias(c) for c in nums]).first().asDict()
     fill = {c: (means[c] if means[c] is not None else 0.0) for c in nums}
@@ -45,7 +46,8 @@ def price_features(h: DataFrame) -> tuple[DataFrame, DataFrame]:
                         handleInvalid="keep")
     asm = VectorAssembler(inputCols=nums + [f"{c}_v" for c in texts], outputCol="features")
     model = Pipeline(stages=[*idx, ohe, asm]).fit(tr.fillna("__missing__", subset=texts))
-    encode = lambda df: model.transform(df.fillna("__missing__", subset=texts)).select(KEY, "label", "features")
+    def encode(df):
+        return model.transform(df.fillna("__missing__", subset=texts)).select(KEY, "label", "features")
     return encode(tr), encode(te)
 
 

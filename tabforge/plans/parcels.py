@@ -143,7 +143,7 @@ PARCEL_COLUMN_ROLES_SQL = parcel_column_roles_sql(_PARCEL_TYPES)
 
 def parcel_spearman_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = parcels(spark, tables_dir)
-    return spearman_matrix(p, double_columns(p), "parcelid")
+    return spearman_matrix(p, double_columns(p))
 
 
 def parcel_target_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,7 +288,8 @@ def area_tail_flags(p: DataFrame) -> DataFrame:
     mean = p.agg(F.avg(null_if_nan(F.col(c)))).first()[0]
     area = F.coalesce(null_if_nan(F.col(c)), F.lit(mean).cast("double"))
     lo, hi = F.lit(p1).cast("double"), F.lit(p99).cast("double")
-    flag = lambda cond: F.coalesce(cond, F.lit(False)).cast("int")
+    def flag(cond):
+        return F.coalesce(cond, F.lit(False)).cast("int")
     return p.select(
         "parcelid", area.alias("area"), flag(area < lo).alias("low"),
         flag((area > lo) & (area < hi)).alias("mid"), flag(area > hi).alias("high"),
@@ -486,3 +487,24 @@ def approx_logerror_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(q).alias("q"), F.col("v")[j].alias("value")) for j, q in enumerate(APPROX_QUANTILE_POINTS)
     ])))
+
+
+def parcel_spearman_matrix_sql(cols: list[str]) -> str:
+    parts = []
+    for i, a in enumerate(cols):
+        for b in cols[i + 1:]:
+            parts.append(
+                f"select '{a}' as a, '{b}' as b, count(*)::bigint as n, "
+                f"case when count(*) < 2 or var_pop(ra) = 0 or var_pop(rb) = 0 then null else corr(ra, rb) end as rho "
+                f"from (select rank() over (order by {a}) + (count(*) over (partition by {a}) - 1) / 2.0 as ra, "
+                f"rank() over (order by {b}) + (count(*) over (partition by {b}) - 1) / 2.0 as rb "
+                f"from parcels where {a} is not null and {b} is not null)"
+            )
+    pairs = "\nunion all\n".join(parts)
+    diag = "\nunion all\n".join(
+        f"select '{c}' as a, '{c}' as b, count({c})::bigint as n, "
+        f"case when count({c}) >= 2 and var_pop({c}) > 0 then 1.0 end as rho from parcels" for c in cols)
+    return f"with p as ({pairs})\nselect a, b, n, rho from p union all select b, a, n, rho from p union all {diag}"
+
+
+PARCEL_SPEARMAN_MATRIX_SQL = parcel_spearman_matrix_sql(PARCEL_DOUBLES)

@@ -113,7 +113,8 @@ def compare_models(feats: DataFrame, out_dir: str | None = None) -> DataFrame:
                                         s.alias("score")), "perceptron"))
 
     k = 7
-    vec = lambda df: df.select(KEY, "label", F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("v"))
+    def vec(df):
+        return df.select(KEY, "label", F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("v"))
     nn = nearest_neighbours(vec(fit_df), vec(hold).drop("label"), KEY, "v", "label", k)
     share1 = nn.groupBy(KEY).agg((F.sum("label") / F.lit(float(k))).alias("score"))
     kscored = share1.join(hold.select(KEY, "label"), KEY).select(

@@ -66,7 +66,8 @@ def fit_predict(s: DataFrame, fit_rows: DataFrame, apply_rows: DataFrame) -> Dat
             keep = i + 1
             break
     slicer = VectorSlicer(inputCol="pcs", outputCol="features", indices=list(range(keep)))
-    reduce = lambda df: slicer.transform(pca.transform(df))
+    def reduce(df):
+        return slicer.transform(pca.transform(df))
     lr = LogisticRegression(maxIter=50, regParam=0.001).fit(reduce(fit_v))
     fit_v.unpersist()
     out = lr.transform(reduce(vec.join(apply_rows.select(KEY), KEY)))
@@ -81,7 +82,8 @@ def success_probabilities(s: DataFrame, out_dir: str | None = None) -> DataFrame
         pred = fit_predict(s, fit_rows, held).withColumnRenamed(LABEL, "p")
         rate = fit_rows.agg(F.avg(LABEL)).first()[0]
         y = F.col(LABEL)
-        loss = lambda p: -F.avg(F.when(y == 1, clipped_log(p)).otherwise(clipped_log(F.lit(1.0) - p)))
+        def loss(p):
+            return -F.avg(F.when(y == 1, clipped_log(p)).otherwise(clipped_log(F.lit(1.0) - p)))
         held.select(KEY, LABEL).join(pred, KEY).agg(
             F.count(F.lit(1)).alias("n"), loss(F.col("p")).alias("logloss"), loss(F.lit(rate)).alias("base_logloss")
         ).write.mode("overwrite").parquet(f"{out_dir}/holdout_report")
