@@ -119,9 +119,10 @@ def test_approximate_sketches_within_bounds(spark, tables):
         assert (s < r["value"]).sum() <= r["q"] * n + 0.001 * n + 1e-9
         assert (s <= r["value"]).sum() >= r["q"] * n - 0.001 * n - 1e-9
     inc = pd.read_parquet(f"{tables}/incidents.parquet")
-    exact = inc.groupby(inc.pddistrict.fillna("\0"))["address"].nunique()
+    counts = inc.groupby("pddistrict", dropna=False)["address"].nunique()
+    exact = {(k if pd.notna(k) else None): v for k, v in counts.items()}
     for r in incidents.approx_address_distinct(spark, tables).collect():
-        want = exact[r["pddistrict"] if r["pddistrict"] is not None else "\0"]
+        want = exact[r["pddistrict"]]
         assert abs(r["n_addresses"] - want) <= 0.05 * want
 
 
