@@ -20,7 +20,7 @@ from tabforge.operators.columns import numeric_columns, string_columns
 from tabforge.operators.ensemble import stack_regressors
 from tabforge.operators.profile import sample_skewness
 from tabforge.plans.houses import KEY, SKEW_THRESHOLD, TARGET, houses
-from tabforge.session import checkpoint_root
+from tabforge.session import scratch_path
 
 OUTLIERS_DROPPED = 2
 
@@ -67,10 +67,10 @@ def price_stack(h: DataFrame, out_dir: str | None = None, k: int = 5) -> DataFra
     final, oof, report = stack_regressors(train, test, KEY, base_regressors(), k)
     out = final.select(KEY, F.expm1("pred").alias(TARGET))
     if out_dir:
-        out.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-        report.write.mode("overwrite").parquet(f"{out_dir}/fold_rmse")
+        out.write.parquet(f"{out_dir}/predictions")
+        report.write.parquet(f"{out_dir}/fold_rmse")
     return out
 
 
 def house_price_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return price_stack(houses(spark, tables_dir), f"{checkpoint_root(spark)}/house_price_stack")
+    return price_stack(houses(spark, tables_dir), scratch_path(spark, "house_price_stack"))

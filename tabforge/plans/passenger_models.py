@@ -29,7 +29,7 @@ from tabforge.operators.neighbours import nearest_neighbours, vote
 from tabforge.operators.scale import apply_standard, standard_scaler
 from tabforge.operators.ranking import roc_auc
 from tabforge.plans.passengers import FARE_EDGES, KEY, LABEL, age_group_median_fill, holdout_part, passengers, title_features
-from tabforge.session import checkpoint_root
+from tabforge.session import scratch_path
 
 FEATURES = ["title_code", "sex_code", "pclass", "age_filled", "age_band", "fare_band", "port", "family_size", "is_alone"]
 
@@ -135,11 +135,11 @@ def compare_models(feats: DataFrame, out_dir: str | None = None) -> DataFrame:
         else:
             t_nn = nearest_neighbours(vec(lab), vec(test.withColumn("label", F.lit(0.0))).drop("label"), KEY, "v", "label", k)
             preds = vote(t_nn, KEY, "label", k).select(KEY, F.col("label").cast("int").alias(LABEL))
-        preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+        preds.write.parquet(f"{out_dir}/predictions")
     lab.unpersist()
     return table.select("model", "accuracy", "f1", "auc", "rank")
 
 
 def passenger_survival_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = survival_features(passengers(spark, tables_dir))
-    return compare_models(feats, f"{checkpoint_root(spark)}/passenger_survival_models")
+    return compare_models(feats, scratch_path(spark, "passenger_survival_models"))

@@ -21,7 +21,7 @@ from tabforge.operators.models import with_features
 from tabforge.operators.scale import apply_standard, standard_scaler
 from tabforge.operators.validation import holdout_flag
 from tabforge.plans.shots import KEY, LABEL, RATE_COLUMNS, TOP_ACTIONS, clock_geometry, shots
-from tabforge.session import checkpoint_root
+from tabforge.session import scratch_path
 
 VARIANCE_KEPT = 0.95
 DISTANCE_BINS = 10
@@ -86,12 +86,12 @@ def success_probabilities(s: DataFrame, out_dir: str | None = None) -> DataFrame
             return -F.avg(F.when(y == 1, clipped_log(p)).otherwise(clipped_log(F.lit(1.0) - p)))
         held.select(KEY, LABEL).join(pred, KEY).agg(
             F.count(F.lit(1)).alias("n"), loss(F.col("p")).alias("logloss"), loss(F.lit(rate)).alias("base_logloss")
-        ).write.mode("overwrite").parquet(f"{out_dir}/holdout_report")
+        ).write.parquet(f"{out_dir}/holdout_report")
     out = fit_predict(s, labelled, s.where(F.col(LABEL).isNull()))
     if out_dir:
-        out.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+        out.write.parquet(f"{out_dir}/predictions")
     return out
 
 
 def shot_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return success_probabilities(shots(spark, tables_dir), f"{checkpoint_root(spark)}/shot_success_model")
+    return success_probabilities(shots(spark, tables_dir), scratch_path(spark, "shot_success_model"))

@@ -48,9 +48,24 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Idempotent write of one micro-batch's rows (a replay overwrites the same folder)."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Idempotent write of one micro-batch's rows.
+
+    Batches are deterministic, so a replayed batch whose folder was committed
+    (``_SUCCESS`` present) is skipped; an attempt that failed left only hidden
+    temporary files, which readers ignore, so the replay appends beside them.
+    Nothing is deleted.
+    """
+    target = f"{folder}/batch_id={batch_id}"
+    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(target)
 
 
 def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
