@@ -135,3 +135,27 @@ def test_ingest_covers_every_report_once(spark, data_root):
     bad = raw[(raw.y >= 90) | (raw.x < -180) | (raw.x > 180) | raw.dates.isna()].incident_id.unique()
     assert set(ids) | set(bad) == set(raw.incident_id.unique())
     assert not set(ids) & set(bad)
+
+
+def _stem_reference(token, rules):
+    for suffix, repl, keep in rules:
+        if token.endswith(suffix) and len(token) >= len(suffix) + keep:
+            return token[: len(token) - len(suffix)] + repl
+    return token
+
+
+def test_stem_tokens_matches_python(spark, tables):
+    from tabforge.functions.text import SUFFIX_RULES, clean_tokens, stem_tokens
+    texts = pd.read_parquet(f"{tables}/variant_texts.parquet")
+    df = spark.read.parquet(f"{tables}/variant_texts.parquet")
+    key = [c for c in df.columns if c != "text"][0]
+    got = {r[key]: r["s"] for r in df.select(key, clean_tokens(F.col("text")).alias("t"))
+           .select(key, "t", stem_tokens(F.col("t")).alias("s")).collect()}
+    toks = {r[key]: r["t"] for r in df.select(key, clean_tokens(F.col("text")).alias("t")).collect()}
+    assert len(got) == len(texts)
+    for k, ts in toks.items():
+        assert got[k] == [_stem_reference(t, SUFFIX_RULES) for t in ts]
+    # Odd tokens: too short to stem, exactly the suffix, several rules in reach.
+    odd = spark.createDataFrame([(["s", "is", "bus", "sses", "caresses", "ponies", "relational", "sing"],)], "t array<string>")
+    assert odd.select(stem_tokens(F.col("t"))).first()[0] == [_stem_reference(t, SUFFIX_RULES) for t in
+                                                             ["s", "is", "bus", "sses", "caresses", "ponies", "relational", "sing"]]
