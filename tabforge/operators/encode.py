@@ -152,3 +152,15 @@ def quantile_bands(df: DataFrame, col: str, n: int, buckets: int | None = None)
 def fixed_bands(x: Column, edges: list[float]) -> Column:
     """Right-closed bands for fixed edges: number of edges strictly below x."""
     return count_at_least(x, [F.lit(float(e)) for e in edges]).cast("int")
+
+
+def recode(x: Column, mapping: dict, keep_unmapped: bool = True) -> Column:
+    """Replace values by a fixed mapping held as a literal map.  With
+    ``keep_unmapped`` values outside the mapping stay as they are (a replace);
+    otherwise they become null (a map lookup).  Null stays null."""
+    if not mapping:
+        return x if keep_unmapped else F.when(F.lit(False), x)
+    lookup = F.create_map(*[F.lit(v) for kv in mapping.items() for v in kv])
+    if not keep_unmapped:
+        return lookup[x]
+    return F.when(F.map_contains_key(lookup, x), lookup[x]).otherwise(x)

@@ -159,3 +159,20 @@ def test_stem_tokens_matches_python(spark, tables):
     odd = spark.createDataFrame([(["s", "is", "bus", "sses", "caresses", "ponies", "relational", "sing"],)], "t array<string>")
     assert odd.select(stem_tokens(F.col("t"))).first()[0] == [_stem_reference(t, SUFFIX_RULES) for t in
                                                              ["s", "is", "bus", "sses", "caresses", "ponies", "relational", "sing"]]
+
+
+def test_recode_replace_and_map(spark, tables):
+    from tabforge.operators.encode import recode
+    raw = pd.read_parquet(f"{tables}/animals.parquet")
+    col = "sexuponoutcome" if "sexuponoutcome" in raw.columns else [c for c in raw.columns if raw[c].dtype == object][1]
+    levels = sorted(v for v in raw[col].dropna().unique())
+    mapping = {levels[0]: "first", levels[-1]: None}
+    df = spark.read.parquet(f"{tables}/animals.parquet")
+    got = df.select(col, recode(F.col(col), mapping).alias("r"), recode(F.col(col), mapping, False).alias("m")).toPandas()
+    for v, r, m in got.itertuples(index=False, name=None):
+        if v is None:
+            assert r is None and m is None
+        elif v in mapping:
+            assert r == mapping[v] and m == mapping[v]
+        else:
+            assert r == v and m is None
