@@ -137,7 +137,7 @@ def test_ingest_covers_every_report_once(spark, data_root):
     assert not set(ids) & set(bad)
 
 
-def _stem_reference(token, rules):
+def _stem_in_python(token, rules):
     for suffix, repl, keep in rules:
         if token.endswith(suffix) and len(token) >= len(suffix) + keep:
             return token[: len(token) - len(suffix)] + repl
@@ -154,10 +154,10 @@ def test_stem_tokens_matches_python(spark, tables):
     toks = {r[key]: r["t"] for r in df.select(key, clean_tokens(F.col("text")).alias("t")).collect()}
     assert len(got) == len(texts)
     for k, ts in toks.items():
-        assert got[k] == [_stem_reference(t, SUFFIX_RULES) for t in ts]
+        assert got[k] == [_stem_in_python(t, SUFFIX_RULES) for t in ts]
     # Odd tokens: too short to stem, exactly the suffix, several rules in reach.
     odd = spark.createDataFrame([(["s", "is", "bus", "sses", "caresses", "ponies", "relational", "sing"],)], "t array<string>")
-    assert odd.select(stem_tokens(F.col("t"))).first()[0] == [_stem_reference(t, SUFFIX_RULES) for t in
+    assert odd.select(stem_tokens(F.col("t"))).first()[0] == [_stem_in_python(t, SUFFIX_RULES) for t in
                                                              ["s", "is", "bus", "sses", "caresses", "ponies", "relational", "sing"]]
 
 
