@@ -54,6 +54,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def completed_folders(spark: SparkSession, pattern: str, marker: str) -> list[str]:
+    """Folders matching ``pattern`` that hold ``marker`` (a file written last), sorted."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{pattern}/{marker}")
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    suffix = f"/{marker}"
+    return sorted(str(st.getPath().toString())[: -len(suffix)] for st in (found or []))
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Idempotent write of one micro-batch's rows.
 

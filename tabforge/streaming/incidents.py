@@ -8,12 +8,14 @@ idempotent per-batch folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.sources.tables import INCIDENTS_SCHEMA, table_path
-from tabforge.streaming.common import file_stream, latest_per_key, read_log, run_available, run_folder, write_batch
+from tabforge.streaming.common import completed_folders, file_stream, latest_per_key, read_log, run_available, run_folder, write_batch
 
 LATE_AFTER_DAYS = 30
 
@@ -115,6 +117,13 @@ def incident_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     source = table_path(tables_dir, "incidents")
     folder = run_folder(spark, "incident_scoring", source)
-    train, all_rows = split_rows(read_table(spark, tables_dir, "incidents"))
-    CategoryModel.fit(train, all_rows).save(f"{folder}/model")
-    return score_arrivals(spark, source, f"{folder}/model", folder)
+    # A resumed stream keeps scoring with the model its earlier batches used; a
+    # model is complete once its metadata (written last) is committed.
+    saved = completed_folders(spark, f"{folder}/models/*", "meta/_SUCCESS")
+    if saved:
+        model_dir = saved[0]
+    else:
+        model_dir = f"{folder}/models/{uuid.uuid4().hex[:12]}"
+        train, all_rows = split_rows(read_table(spark, tables_dir, "incidents"))
+        CategoryModel.fit(train, all_rows).save(model_dir)
+    return score_arrivals(spark, source, model_dir, folder)
