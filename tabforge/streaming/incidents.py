@@ -92,9 +92,9 @@ where not (ingested_at > dates + interval 30 day) group by 1, 2
 def score_arrivals(spark: SparkSession, source: str, model_dir: str, folder: str) -> DataFrame:
     """Score test reports as they arrive with the saved category model.
 
-    Reports are de-duplicated in stream state; every batch appends its
-    (incident_id, category, probability) rows to its own folder, so a replay
-    after a stop rewrites the same rows and the union has no repeats.
+    Reports are de-duplicated in stream state; every batch writes its
+    (incident_id, category, probability) rows to its own folder, and a replay
+    after a stop skips a batch already committed, so the union has no repeats.
     """
     from tabforge.plans.incident_model import CategoryModel
 
