@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm.decision_list import first_rule, learn_rules, verdict
 from tabforge.llm.discriminant import fit_discriminant
 from tabforge.llm.exact_copies import mark_copies
+from tabforge.llm.lexicon import TextEncoder, open_published, publish_lexicon
+from tabforge.llm.merges import word_merger
 from tabforge.llm.near_copies import near_groups
+from tabforge.llm.packing import pack_documents
 from tabforge.llm.secret_scan import find_secrets, span_list
 from tabforge.llm.sharding import balance
 from tabforge.llm.statistics import COUNTS, FEATURES, add_statistics
 from tabforge.llm.tables import stored
+from tabforge.llm.token_files import library_encoder, read_documents, write_token_files
 from tabforge.sources.tables import read_table
 
 SHARDS = 8
+WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_VOCABULARY, BYTE_VOCABULARY = 49_408, 50_257
+END_ID = 1
 #: Documents with fewer words, or a larger share of words in repeated windows, fail whatever was learned.
 LEAST_WORDS, MOST_REPEATED = 50, 50
 
@@ -82,3 +94,48 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     return near_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one TOKENIZER_DIR names; every executor must be able to read it."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document through the word automaton and exact merges, decode it again, and digest both."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    path = tokenizer_path(WORD_TOKENIZER)
+    lexicon = publish_lexicon(documents, lambda: word_merger(path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merger = word_merger(path)
+        encode = TextEncoder(open_published(lexicon), merger)
+        for b in batches:
+            bounds, ids = encode(b.column(1))
+            own = [ids[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                b.column(0), pa.array([len(x) for x in own], pa.int64()), pa.array([hashlib.sha256(x.astype("<u4")).hexdigest() for x in own], pa.string()),
+                pa.array([hashlib.sha256(merger.decode(x).encode()).hexdigest() for x in own], pa.string()),
+            ], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return documents.mapInArrow(run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids as equal-length sequences in key order, and read every document back."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    path = tokenizer_path(WORD_TOKENIZER)
+    lexicon = publish_lexicon(documents, lambda: library_encoder(path))
+    return read_documents(write_token_files(documents, lambda: TextEncoder(open_published(lexicon), library_encoder(path)), END_ID, WORD_VOCABULARY))
+
+
+def pack(documents: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 2,048 ids."""
+    path = tokenizer_path(BYTE_TOKENIZER)
+    lexicon = publish_lexicon(documents, lambda: library_encoder(path))
+    return pack_documents(documents, lambda: TextEncoder(open_published(lexicon), library_encoder(path)), END_ID, BYTE_VOCABULARY)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of related documents."""
+    return pack(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
