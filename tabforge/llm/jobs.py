@@ -17,6 +17,7 @@ from tabforge.llm.lexicon import TextEncoder, open_published, publish_lexicon
 from tabforge.llm.merges import word_merger
 from tabforge.llm.near_copies import near_groups
 from tabforge.llm.packing import pack_documents
+from tabforge.llm.repeated_spans import remove_repeats
 from tabforge.llm.secret_scan import find_secrets, span_list
 from tabforge.llm.sharding import balance
 from tabforge.llm.statistics import COUNTS, FEATURES, add_statistics
@@ -61,7 +62,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _labelled(stats: DataFrame, tables_dir: str) -> DataFrame:
     """Statistics with the quality label of their document; a document labelled twice counts as its lower label."""
     labels = read_table(stats.sparkSession, tables_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    return stats.join(labels.where("label is not null"), "doc_id")
+    return stats.select("doc_id", *FEATURES).join(labels.where("label is not null"), "doc_id")
 
 
 def _held_out() -> Column:
@@ -91,6 +92,13 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def accepted(documents: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents that pass the quality rules, with their own columns."""
+    stats = stored(add_statistics(documents), "documents-with-statistics")
+    rules = learn_rules(_labelled(stats, tables_dir), FEATURES)
+    return stats.where(~base_failed() & verdict(rules)).select(documents.columns)
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     return near_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
@@ -139,3 +147,8 @@ def pack(documents: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of related documents."""
     return pack(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes that occur earlier are removed."""
+    return remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -55,3 +55,19 @@ def near_groups(ids, prints, budget=2):
 
 def sha(data):
     return hashlib.sha256(data).hexdigest()
+
+
+def without_repeats(docs, length=100):
+    """Per (id, bytes) in id order: removed bytes, maximal removed stretches, what is left."""
+    seen, out = set(), []
+    for _, data in sorted(docs, key=lambda d: d[0]):
+        gone = np.zeros(len(data) + 1, bool)
+        for i in range(len(data) - length + 1):
+            s = data[i : i + length]
+            if s in seen:
+                gone[i : i + length] = True
+            seen.add(s)
+        gone = gone[:-1]
+        spans = int(np.sum(gone & ~np.append(False, gone[:-1]))) if len(data) else 0
+        out.append((int(gone.sum()), spans, bytes(np.frombuffer(data, np.uint8)[~gone])))
+    return out
