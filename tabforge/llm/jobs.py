@@ -22,7 +22,7 @@ from tabforge.llm.secret_scan import find_secrets, span_list
 from tabforge.llm.sharding import balance
 from tabforge.llm.statistics import COUNTS, FEATURES, add_statistics
 from tabforge.llm.tables import stored
-from tabforge.llm.token_files import library_encoder, read_documents, write_token_files
+from tabforge.llm.token_files import byte_level_encoder, library_encoder, read_documents, slices, write_token_files
 from tabforge.sources.tables import read_table
 
 SHARDS = 8
@@ -118,7 +118,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = word_merger(path)
         encode = TextEncoder(open_published(lexicon), merger)
-        for b in batches:
+        for b in slices(batches):
             bounds, ids = encode(b.column(1))
             own = [ids[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([
@@ -140,8 +140,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack(documents: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2,048 ids."""
     path = tokenizer_path(BYTE_TOKENIZER)
-    lexicon = publish_lexicon(documents, lambda: library_encoder(path))
-    return pack_documents(documents, lambda: TextEncoder(open_published(lexicon), library_encoder(path)), END_ID, BYTE_VOCABULARY)
+    return pack_documents(documents, lambda: byte_level_encoder(path), END_ID, BYTE_VOCABULARY)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

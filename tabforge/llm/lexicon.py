@@ -128,44 +128,51 @@ class Lexicon:
         self.parts = parts
 
     @classmethod
-    def build(cls, entries: dict[bytes, np.ndarray]) -> Lexicon:
-        """From words (at most LONGEST bytes) with their ids."""
-        words = sorted(w for w in entries if len(w) <= LONGEST and b"\0" not in w)
-        lengths = [len(entries[w]) for w in words]
-        ids = np.concatenate([entries[w] for w in words]) if words else np.zeros(0)
-        return cls(compile_automaton(words) | {"starts": np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64), "ids": ids.astype(np.int64)})
+    def build(cls, words: list[bytes], lengths: np.ndarray, ids: np.ndarray) -> Lexicon:
+        """From distinct words, how many ids each has, and all ids in a row; words over LONGEST bytes are left out."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(np.array(words, dtype=f"S{LONGEST + 1}"), kind="stable")
+        order = order[(sizes[order] <= LONGEST) & (sizes[order] > 0)]
+        starts = np.cumsum(lengths) - lengths
+        parts = compile_automaton([words[i] for i in order])
+        parts |= {"starts": np.append(0, np.cumsum(lengths[order])), "ids": gather(starts[order], lengths[order], ids)}
+        return cls({p: parts[p].astype(np.int32) for p in PARTS})
 
     def to_bytes(self) -> bytes:
-        """Part lengths, then all parts, as 64-bit integers."""
-        return b"".join([np.array([len(self.parts[p]) for p in PARTS], np.int64).tobytes(), *[self.parts[p].astype(np.int64).tobytes() for p in PARTS]])
+        """Part lengths, then all parts, as 32-bit integers."""
+        return b"".join([np.array([len(self.parts[p]) for p in PARTS], np.int32).tobytes(), *[self.parts[p].tobytes() for p in PARTS]])
 
     @classmethod
     def open(cls, path: str) -> Lexicon:
         """Memory-map a lexicon file."""
-        data = np.memmap(path, np.int64, "r")
-        ends = np.cumsum(data[: len(PARTS)]) + len(PARTS)
-        return cls({p: data[e - n : e] for p, e, n in zip(PARTS, ends, data[: len(PARTS)], strict=True)})
+        data = np.memmap(path, np.int32, "r")
+        sizes = data[: len(PARTS)].astype(np.int64)
+        ends = np.cumsum(sizes) + len(PARTS)
+        return cls({p: data[e - n : e] for p, e, n in zip(PARTS, ends, sizes, strict=True)})
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Each word's number, or -1 for words the lexicon does not hold."""
-        keys, targets, skips, ends = (self.parts[p] for p in ("keys", "targets", "skips", "ends"))
+        keys, targets, skips, ends = (np.asarray(self.parts[p]) for p in ("keys", "targets", "skips", "ends"))
         out = np.full(len(words), -1, np.int64)
         if not len(keys) or not words:
             return out
         chars, lengths = _matrix(words)
         rows = np.flatnonzero((lengths <= LONGEST) & (lengths > 0))
-        state, total = np.full(len(rows), self.parts["root"][0]), np.zeros(len(rows), np.int64)
+        state, total = np.full(len(rows), self.parts["root"][0], np.int32), np.zeros(len(rows), np.int64)
         for d in range(LONGEST + 1):
             over = lengths[rows] == d
-            done = over & (ends[state] == 1)
-            out[rows[done]] = total[done]
-            rows, state, total = rows[~over], state[~over], total[~over]
+            if over.any():
+                done = over & (ends[state] == 1)
+                out[rows[done]] = total[done]
+                rows, state, total = rows[~over], state[~over], total[~over]
             if not len(rows):
                 break
             key = state << 8 | chars[rows, d]
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            known = keys[at] == key
-            rows, state, total = rows[known], targets[at[known]], total[known] + skips[at[known]]
+            edge = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            known = keys[edge] == key
+            if not known.all():
+                rows, total, edge = rows[known], total[known], edge[known]
+            state, total = targets[edge], total + skips[edge]
         return out
 
 
@@ -199,31 +206,38 @@ class TextEncoder:
         order = np.concatenate([np.flatnonzero(held), unseen])
         at[order] = np.cumsum(lengths[order]) - lengths[order]
         codes = coded.indices.to_numpy()
+        del words, coded, distinct
         ends = np.concatenate([[0], np.cumsum(lengths[codes])])
         return ends[first], gather(at[codes], lengths[codes], table)
 
 
 def word_counts(df: DataFrame, text: str = "text") -> DataFrame:
-    """``word`` and ``n`` over all texts; each batch is counted before anything is shuffled."""
+    """``word`` and ``n`` over all texts, for words that some batch of texts holds twice.
+
+    Each batch is counted before anything is shuffled.  Words a batch holds once
+    are not sent: they are most of all distinct words, and the frequent ones
+    among them are counted in other batches.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = pc.value_counts(split_words(b.column(0))[1])
+            found = found.filter(pc.greater(found.field("counts"), 1))
             yield pa.RecordBatch.from_arrays([found.field("values").cast(pa.string()), found.field("counts")], names=["word", "n"])
 
     short = F.octet_length("word") <= LONGEST
     return df.select(text).mapInArrow(count, "word string, n bigint").where(short & (F.length("word") > 0)).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def publish_lexicon(df: DataFrame, make_exact: Callable[[], Encoder], text: str = "text", max_words: int = 1 << 19) -> str:
+def publish_lexicon(df: DataFrame, make_exact: Callable[[], Encoder], text: str = "text", max_words: int = 1 << 20) -> str:
     """Compile the most frequent words of all texts and send the file to the executors; returns its name.
 
-    ``max_words`` bounds the lexicon.  Words that occur once stay out.  The
+    ``max_words`` bounds the lexicon.  The
     executors' copies come from the shared folder, also on machines that join later.
     """
     spark = df.sparkSession
     counts = stored(word_counts(df, text), "word-counts")
-    levels = counts.where("n > 1").groupBy("n").count().orderBy(F.desc("n")).toPandas()
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).toPandas()
     enough = levels[levels["count"].cumsum() <= max_words]["n"]
     least = int(enough.min()) if len(enough) else None
 
@@ -236,11 +250,9 @@ def publish_lexicon(df: DataFrame, make_exact: Callable[[], Encoder], text: str
 
     frequent = counts.where(F.col("n") >= least if least else F.lit(False)).select("word")
     table = frequent.repartition(spark.sparkContext.defaultParallelism).mapInArrow(encode, "word string, ids array<int>").toArrow().combine_chunks()
-    ids = table["ids"].combine_chunks()
-    ends, flat = (ids.offsets.to_numpy(), ids.values.to_numpy()) if len(table) else (np.zeros(1, int), np.zeros(0, int))
-    words = [w.encode() for w in table["word"].to_pylist()]
-    lexicon = Lexicon.build({w: flat[a:b] for w, a, b in zip(words, ends[:-1], ends[1:], strict=True)})
-    return _publish(spark, lexicon.to_bytes())
+    lengths = pc.list_value_length(table["ids"]).to_numpy().astype(np.int64)
+    flat = pc.list_flatten(table["ids"]).to_numpy()
+    return _publish(spark, Lexicon.build(table["word"].cast(pa.binary()).to_pylist(), lengths, flat).to_bytes())
 
 
 def _publish(spark: SparkSession, data: bytes) -> str:

@@ -1,6 +1,6 @@
 """Training sequences of related documents, packed by lexical retrieval.
 
-Every block of documents a task reads is one shard with a BM25 inverted index
+Every 16 MB of documents a task reads are one shard with a BM25 inverted index
 of its token ids.  The document at the start of a window is the seed: its most
 telling tokens fetch the best unused neighbours, which fill the window.  The
 last one may be cut; its rest opens the next window.
@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.llm.token_files import Encode
+from tabforge.llm.token_files import Encode, slices
 
 K1, B = 1.2, 0.75
 
@@ -109,7 +109,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, sequence = make_encode(), TaskContext.get().partitionId() << 32
-        for b in batches:
+        for b in slices(batches):
             bounds, ids = encode(b.column(1))
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))

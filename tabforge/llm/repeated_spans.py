@@ -208,6 +208,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     found = stored(ordered.mapInArrow(compare_runs, "bucket bigint, doc bigint, start bigint, length bigint"), "runs")
     open_ = found.where("bucket is not null")
     large = open_.groupBy("bucket").count().where(F.col("count") > LARGE).select("bucket", F.lit(True).alias("large"))
+    large = stored(large, "large-buckets")
     spans = open_.join(large, "bucket", "left").groupBy("doc").agg(F.collect_list(F.struct("bucket", "start", "length", F.coalesce("large", F.lit(False)).alias("large"))).alias("spans"))
     windows = long.join(spans, "doc").select("doc", "data", "spans").mapInArrow(open_windows, "bucket bigint, doc bigint, start bigint, ids array<bigint>")
     windows = windows.repartition("bucket").sortWithinPartitions("bucket", "doc", "start")

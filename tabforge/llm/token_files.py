@@ -8,6 +8,7 @@ one after another in key order; an index table says where each one starts.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -18,11 +19,13 @@ from urllib.parse import urlparse
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.llm.merges import byte_letters
 from tabforge.llm.tables import stored
 from tabforge.session import scratch_path
 
@@ -32,6 +35,17 @@ ROWS = 1024  # sequences in a record batch
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: int = 1, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``most`` bytes of text, or one text; bounds the memory of a task."""
+    for b in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(b.column(text)), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < b.num_rows:
+            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+            yield b.slice(at, end - at)
+            at = end
+
+
 def shared_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder below the shared checkpoint folder; makes the folder."""
     files, path = fs.FileSystem.from_uri(uri if urlparse(uri).scheme else f"file://{os.path.abspath(uri)}")
@@ -62,6 +76,33 @@ def library_encoder(path: str) -> Callable[[list[str]], tuple[np.ndarray, np.nda
     return encode
 
 
+#: How the byte-level vocabulary's tokenizer splits a text before merging.
+BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=1)
+def byte_level_encoder(path: str) -> Encode:
+    """Encodes whole texts with a byte-level vocabulary file of the ``tokenizers`` library.
+
+    The ids are those of that library; ``tiktoken`` merges the same vocabulary
+    several times faster where most words are rare.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    value = {c: b for b, c in enumerate(byte_letters())}
+    ranks = {bytes(value[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    merges = tiktoken.Encoding("vocabulary", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [merges.encode_to_numpy(t.as_py() or "", allowed_special="all") for t in texts]
+        return np.cumsum([0, *map(len, ids)]), np.concatenate(ids).astype(np.int64) if ids else np.zeros(0, np.int64)
+
+    return encode
+
+
 class SequenceWriter:
     """Cuts a stream of ids into sequences of equal length and writes them as record batches."""
 
@@ -140,7 +181,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encode, start = TaskContext.get().partitionId(), make_encode(), 0
         writer, name = None, f"part-{part:05d}-{uuid.uuid4().hex[:12]}.arrow"
-        for b in batches:
+        for b in slices(batches):
             if writer is None:
                 files, path = shared_folder(folder)
                 sink = files.open_output_stream(f"{path}/{name}")

@@ -13,11 +13,17 @@ from tokenizers import Tokenizer
 from tabforge.llm.lexicon import LONGEST, Lexicon, TextEncoder, compile_automaton, split_words
 from tabforge.llm.merges import word_merger
 from tabforge.llm.packing import order_documents, pack_documents, sequence_bounds
-from tabforge.llm.token_files import SequenceReader, library_encoder, read_documents, write_token_files
+from tabforge.llm.token_files import SequenceReader, byte_level_encoder, library_encoder, read_documents, write_token_files
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-NO_WORDS = Lexicon.build({})
+
+
+def lexicon_of(entries):
+    return Lexicon.build(list(entries), np.array([len(i) for i in entries.values()], int), np.concatenate([[], *entries.values()]))
+
+
+NO_WORDS = lexicon_of({})
 
 # Made up for the tests: odd white space, scripts, special tokens inside text, very long words.
 TEXTS = [
@@ -44,12 +50,19 @@ def test_texts_encode_like_the_library(path):
         for w in set(words):
             if len(w.encode()) <= LONGEST and w:
                 entries[w.encode()] = exact([w])[1]
-        for lexicon in (NO_WORDS, Lexicon.build(entries)):
+        for lexicon in (NO_WORDS, lexicon_of(entries)):
             bounds, ids = TextEncoder(lexicon, exact)(pa.array(texts))
             for i, t in enumerate(texts):
                 assert ids[bounds[i] : bounds[i + 1]].tolist() == want[i], repr(t[:80])
 
 
+def test_byte_level_texts_encode_like_the_library():
+    texts = TEXTS + random_texts(2000, 9)
+    bounds, ids = byte_level_encoder(BYTES)(pa.array(texts))
+    for i, e in enumerate(Tokenizer.from_file(BYTES).encode_batch(texts, add_special_tokens=False)):
+        assert ids[bounds[i] : bounds[i + 1]].tolist() == e.ids, repr(texts[i][:80])
+
+
 def test_decoding_matches_the_library():
     tokenizer, merger = Tokenizer.from_file(WORDS), word_merger(WORDS)
     for t in TEXTS:
@@ -59,7 +72,7 @@ def test_decoding_matches_the_library():
 
 def test_automaton_numbers_words_in_order_and_is_minimal(tmp_path):
     words = sorted({w.encode() for t in random_texts(500, 5) for w in t.split()} | {b"walking", b"talking", b"walks", b"talks"})
-    lexicon = Lexicon.build({w: np.array([i, i + 1]) for i, w in enumerate(words) if len(w) <= LONGEST})
+    lexicon = lexicon_of({w: np.array([i, i + 1]) for i, w in enumerate(words) if len(w) <= LONGEST})
     (tmp_path / "lexicon").write_bytes(lexicon.to_bytes())
     opened = Lexicon.open(str(tmp_path / "lexicon"))
     held = [w for w in words if len(w) <= LONGEST]
@@ -93,7 +106,7 @@ def test_token_files_hold_every_document_in_key_order(spark):
 def test_pieces_cover_every_id_once_without_padding(spark):
     texts = [(i, t) for i, t in enumerate(TEXTS + random_texts(200))] + [(900, None), (901, "twice"), (901, "twice")]
     window = 64
-    rows = pack_documents(documents(spark, texts), lambda: TextEncoder(NO_WORDS, library_encoder(BYTES)), 1, 50_257, window).toPandas()
+    rows = pack_documents(documents(spark, texts), lambda: byte_level_encoder(BYTES), 1, 50_257, window).toPandas()
     tokenizer = Tokenizer.from_file(BYTES)
     for i, t in texts:
         ids = tokenizer.encode(t or "", add_special_tokens=False).ids + [1]
@@ -107,7 +120,7 @@ def test_pieces_cover_every_id_once_without_padding(spark):
         total = s.length.sum()
         assert s.offset.tolist() == [0, *s.length.cumsum()[:-1]]
         assert total == window or total & (total - 1) == 0 and total < window
-    assert pack_documents(documents(spark, []), lambda: TextEncoder(NO_WORDS, library_encoder(BYTES)), 1, 50_257).count() == 0
+    assert pack_documents(documents(spark, []), lambda: byte_level_encoder(BYTES), 1, 50_257).count() == 0
 
 
 def test_windows_gather_related_documents():
