@@ -157,6 +157,7 @@ class Lexicon:
         if not len(keys) or not words:
             return out
         chars, lengths = _matrix(words)
+        chars = np.ascontiguousarray(chars.T)
         rows = np.flatnonzero((lengths <= LONGEST) & (lengths > 0))
         state, total = np.full(len(rows), self.parts["root"][0], np.int32), np.zeros(len(rows), np.int64)
         for d in range(LONGEST + 1):
@@ -167,7 +168,7 @@ class Lexicon:
                 rows, state, total = rows[~over], state[~over], total[~over]
             if not len(rows):
                 break
-            key = state << 8 | chars[rows, d]
+            key = state << 8 | chars[d, rows]
             edge = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             known = keys[edge] == key
             if not known.all():
@@ -192,11 +193,11 @@ class TextEncoder:
         """Where each text's ids start (one more entry than texts), and all ids."""
         first, words = split_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        numbers = self.lexicon.numbers([w.encode() for w in distinct])
+        distinct = coded.dictionary
+        numbers = self.lexicon.numbers(distinct.cast(pa.large_binary()).to_pylist())
         unseen = np.flatnonzero(numbers < 0)
         known, starts = self.lexicon.parts["ids"], self.lexicon.parts["starts"]
-        more_lengths, more = self.exact([distinct[i] for i in unseen])
+        more_lengths, more = self.exact(distinct.take(pa.array(unseen)).to_pylist())
         lengths, at = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
         held = numbers >= 0
         at[held], lengths[held] = starts[numbers[held]], starts[numbers[held] + 1] - starts[numbers[held]]

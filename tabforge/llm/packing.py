@@ -1,6 +1,6 @@
 """Training sequences of related documents, packed by lexical retrieval.
 
-Every 16 MB of documents a task reads are one shard with a BM25 inverted index
+Every 20 MB of documents a task reads are one shard with a BM25 inverted index
 of its token ids.  The document at the start of a window is the seed: its most
 telling tokens fetch the best unused neighbours, which fill the window.  The
 last one may be cut; its rest opens the next window.

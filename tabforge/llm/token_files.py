@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from urllib.parse import urlparse
 
 import numpy as np
@@ -35,7 +36,7 @@ ROWS = 1024  # sequences in a record batch
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int = 1, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: int = 1, most: int = 20 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``most`` bytes of text, or one text; bounds the memory of a task."""
     for b in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(b.column(text)), 0).to_numpy(zero_copy_only=False))
@@ -71,7 +72,7 @@ def library_encoder(path: str) -> Callable[[list[str]], tuple[np.ndarray, np.nda
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return lengths, np.fromiter((i for own in ids for i in own), np.int64, int(lengths.sum()))
+        return lengths, np.fromiter(chain.from_iterable(ids), np.int64, int(lengths.sum()))
 
     return encode
 
@@ -139,11 +140,14 @@ class SequenceReader:
         local = isinstance(files, fs.LocalFileSystem)
         self.reader = pa.ipc.open_file(pa.memory_map(f"{path}/{name}") if local else files.open_input_file(f"{path}/{name}"))
         self.length = self.reader.schema.field("tokens").type.list_size
+        self.last: tuple[int, tuple[np.ndarray, pa.Array]] | None = None
 
     def batch(self, i: int) -> tuple[np.ndarray, pa.Array]:
         """All ids (a view of the file) and masks of a record batch."""
-        found = self.reader.get_batch(i)
-        return found.column(0).flatten().to_numpy(zero_copy_only=True), found.column(1).flatten()
+        if self.last is None or self.last[0] != i:
+            found = self.reader.get_batch(i)
+            self.last = i, (found.column(0).flatten().to_numpy(zero_copy_only=True), found.column(1).flatten())
+        return self.last[1]
 
     def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and mask of one sequence."""
