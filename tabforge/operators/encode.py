@@ -26,7 +26,8 @@ def sorted_codes(df: DataFrame, col: str, buckets: int | None = None) -> DataFra
 def first_seen_codes(df: DataFrame, col: str, time_col: str, id_col: str, buckets: int | None = None) -> DataFrame:
     """Dictionary (value, code, first_seen, first_id) numbered in order of first appearance."""
     firsts = df.where(F.col(col).isNotNull()).groupBy(col).agg(
-        F.min(F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("i"))).alias("f")
+        # a row without a time comes after all others
+        F.min(F.struct(F.col(time_col).isNull().alias("none"), F.col(time_col).alias("t"), F.col(id_col).alias("i"))).alias("f")
     ).select(col, F.col("f.t").alias("first_seen"), F.col("f.i").alias("first_id"), F.lit(1).alias("__one"))
     ps = prefix_sums(firsts, ["first_seen", "first_id", col], ["__one"], (), buckets)
     return ps.select(col, F.col("__one_before").cast("int").alias("code"), "first_seen", "first_id")

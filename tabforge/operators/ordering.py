@@ -125,7 +125,12 @@ def prefix_sums(
     if not partition_by:
         # groups x buckets rows with a single group: bounded by the bucket count.
         totals = F.broadcast(totals)
-    out = ranked.join(totals, keys)
+    # null-safe: a group whose key is null is a group like any other
+    totals = totals.withColumnsRenamed({c: f"__k_{c}" for c in keys})
+    same = F.lit(True)
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"__k_{c}"))
+    out = ranked.join(totals, same)
     out = out.select(
         *[c for c in df.columns],
         *[(F.col(f"__{w}_in") + F.col(f"__{w}_off")).alias(f"{w}_before") for w in weights],

@@ -119,10 +119,9 @@ def shape_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     n = F.col("s0").cast("double")
     flat = F.col("s3") == 0
     g1 = F.when(flat, F.lit(0.0)).otherwise(F.col("s1"))
-    g2 = F.when(flat, F.lit(0.0)).otherwise(F.col("s2"))
     skew = F.when(F.col("s0") < 3, F.lit(None)).otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2))
-    kurt = F.when(F.col("s0") < 4, F.lit(None)).otherwise(
-        ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
+    kurt = F.when(F.col("s0") < 4, F.lit(None)).when(flat, F.lit(0.0)).otherwise(
+        ((n + 1) * F.col("s2") + 6) * (n - 1) / ((n - 2) * (n - 3))
     )
     return long.select("column", F.col("s0").alias("n"), skew.cast("double").alias("skew"), kurt.cast("double").alias("kurt"))
 

@@ -51,20 +51,25 @@ def price_features(h: DataFrame) -> tuple[DataFrame, DataFrame]:
     return encode(tr), encode(te)
 
 
-def base_regressors() -> dict:
+def base_regressors(rows: int) -> dict:
+    """Base learners by name.
+
+    The ridge penalty of 10 applies to the sum of squares over ``rows`` training
+    rows; MLlib minimises half the mean, so it is divided by the rows a fold fits.
+    """
     return {
         "gbt": GBTRegressor(maxIter=20, maxDepth=4, stepSize=0.1, seed=7),
         "extra_trees": RandomForestRegressor(numTrees=20, bootstrap=False, featureSubsetStrategy="onethird",
                                              maxDepth=8, seed=7),
         "random_forest": RandomForestRegressor(numTrees=20, maxDepth=8, seed=7),
-        "ridge": LinearRegression(regParam=0.05, elasticNetParam=0.0, maxIter=50),
-        "lasso": LinearRegression(regParam=0.005, elasticNetParam=1.0, maxIter=50),
+        "ridge": LinearRegression(regParam=10.0 / max(rows, 1), elasticNetParam=0.0, standardization=False),
+        "lasso": LinearRegression(regParam=0.005, elasticNetParam=1.0, standardization=False),
     }
 
 
 def price_stack(h: DataFrame, out_dir: str | None = None, k: int = 5) -> DataFrame:
     train, test = price_features(h)
-    final, oof, report = stack_regressors(train, test, KEY, base_regressors(), k)
+    final, oof, report = stack_regressors(train, test, KEY, base_regressors(train.count() * (k - 1) // k), k)
     out = final.select(KEY, F.expm1("pred").alias(TARGET))
     if out_dir:
         out.write.parquet(f"{out_dir}/predictions")

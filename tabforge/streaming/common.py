@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,16 +79,19 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All batches of a log folder (empty with ``schema`` when nothing was written)."""
-    try:
-        return spark.read.parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], schema.add("batch_id", T.LongType()))
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+    return spark.read.parquet(folder)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """The row from the highest batch for every key of an upsert log."""
     best = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(best, [*keys, "batch_id"]).drop("batch_id")
+    best = best.withColumnsRenamed({c: f"__{c}" for c in best.columns})
+    same = F.lit(True)  # null-safe: a null key keeps its latest row too
+    for c in [*keys, "batch_id"]:
+        same = same & F.col(c).eqNullSafe(F.col(f"__{c}"))
+    return log.join(best, same).select([c for c in log.columns if c != "batch_id"])
 
 
 def run_available(query_builder, checkpoint: str):
@@ -97,5 +100,3 @@ def run_available(query_builder, checkpoint: str):
     q.awaitTermination()
     return q
 
-
-_ = Window  # windows are used by callers over small per-key tables
