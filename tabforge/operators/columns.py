@@ -60,3 +60,11 @@ def one_row_to_long(row_df: DataFrame, fields: dict[str, list[str]], label: str
     for name, aggs in fields.items():
         structs.append(F.struct(F.lit(name).alias(label), *[F.col(a).alias(f"s{k}") for k, a in enumerate(aggs)]))
     return row_df.select(F.inline(F.array(*structs)))
+
+
+def align_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give ``df`` exactly the columns of ``schema``: same names, order and types.
+
+    A column that ``df`` lacks is null; one that ``schema`` lacks is left out.
+    """
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.stats import null_if_nan
-from tabforge.operators.columns import double_columns, to_long
+from tabforge.operators.columns import align_columns, double_columns, to_long
 from tabforge.operators.impute import column_percentiles, missing_flag, random_count_fill
 from tabforge.operators.ordering import exact_percentiles
 from tabforge.operators.profile import (
@@ -508,3 +508,75 @@ def parcel_spearman_matrix_sql(cols: list[str]) -> str:
 
 
 PARCEL_SPEARMAN_MATRIX_SQL = parcel_spearman_matrix_sql(PARCEL_DOUBLES)
+
+
+def interaction_features(p: DataFrame) -> DataFrame:
+    """Products, powers, ratios, flags and level frequencies of parcel attributes."""
+    c = {k: null_if_nan(F.col(k)) for k in p.columns if k in PARCEL_DOUBLES}
+    value, structure, area = c["taxvaluedollarcnt"], c["structuretaxvaluedollarcnt"], c["calculatedfinishedsquarefeet"]
+    zoning = p.groupBy(F.col("propertyzoningdesc").alias("zoning")).agg(F.count("*").alias("zoning_n"))
+    top = zoning.where("zoning is not null").orderBy(F.desc("zoning_n"), "zoning").select("zoning").first()
+    fill = F.lit(top[0] if top else None)
+    shares = p.groupBy(F.coalesce("propertyzoningdesc", fill).alias("zoning")).agg((F.count("*") / F.lit(float(max(p.count(), 1)))).alias("zoning_share"))
+    features = p.select(
+        "parcelid",
+        (value * c["taxamount"]).alias("tax_score"),
+        F.try_divide(value, c["taxamount"]).alias("value_ratio"),
+        (structure * structure).alias("structure_2"),
+        (structure * structure * structure).alias("structure_3"),
+        F.try_divide(value, c["finishedsquarefeet15"]).alias("area_value"),
+        F.try_divide(c["finishedsquarefeet12"], c["finishedsquarefeet15"]).alias("living_prop2"),
+        (c["lotsizesquarefeet"] - area).alias("extra_space"),
+        (c["finishedsquarefeet15"] - c["finishedsquarefeet12"]).alias("extra_space2"),
+        F.when((c["roomcnt"] == 0) & area.isNotNull(), F.lit(0.0)).otherwise(F.try_divide(area, c["roomcnt"])).alias("room_size"),
+        (c["assessmentyear"] - c["yearbuilt"]).alias("years_passed"),
+        F.coalesce((c["fireplacecnt"] >= 1) & (c["poolcnt"] >= 1), F.lit(False)).cast("int").alias("is_premium2"),
+        F.coalesce(c["yearbuilt"] >= 2000, F.lit(False)).cast("int").alias("after_2000"),
+        c["regionidzip"].alias("regionidzip"), c["regionidcity"].alias("regionidcity"), F.coalesce("propertyzoningdesc", fill).alias("zoning"),
+    )
+    for column, name in (("regionidzip", "zip_count"), ("regionidcity", "city_count")):
+        features = features.join(features.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias(name)), column, "left")
+    return features.join(shares, "zoning", "left").drop("regionidzip", "regionidcity", "zoning")
+
+
+def parcel_interaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return interaction_features(parcels(spark, tables_dir))
+
+
+PARCEL_INTERACTION_FEATURES_SQL = """
+with m as (select propertyzoningdesc as z from parcels where propertyzoningdesc is not null group by 1 order by count(*) desc, z::blob limit 1),
+p as (select *, coalesce(propertyzoningdesc, (select z from m)) as zoning from parcels)
+select parcelid, taxvaluedollarcnt * taxamount as tax_score, taxvaluedollarcnt / nullif(taxamount, 0) as value_ratio,
+  structuretaxvaluedollarcnt ** 2 as structure_2, structuretaxvaluedollarcnt ** 3 as structure_3,
+  taxvaluedollarcnt / nullif(finishedsquarefeet15, 0) as area_value,
+  finishedsquarefeet12 / nullif(finishedsquarefeet15, 0) as living_prop2,
+  lotsizesquarefeet - calculatedfinishedsquarefeet as extra_space, finishedsquarefeet15 - finishedsquarefeet12 as extra_space2,
+  case when roomcnt = 0 and calculatedfinishedsquarefeet is not null then 0 else calculatedfinishedsquarefeet / nullif(roomcnt, 0) end as room_size,
+  assessmentyear - yearbuilt as years_passed, coalesce(fireplacecnt >= 1 and poolcnt >= 1, false)::int as is_premium2,
+  coalesce(yearbuilt >= 2000, false)::int as after_2000,
+  case when regionidzip is not null then count(*) over (partition by regionidzip) end as zip_count,
+  case when regionidcity is not null then count(*) over (partition by regionidcity) end as city_count,
+  case when zoning is not null then (count(*) over (partition by zoning)) / (select count(*) from parcels) end as zoning_share
+from p
+"""
+
+
+def scoring_frame(parcels_df: DataFrame, training: DataFrame) -> DataFrame:
+    """Every parcel at each predicted sale month, with exactly the columns of the training frame."""
+    months = F.explode(F.array(*[F.to_date(F.lit(f"{m[:4]}-{m[4:]}-01")) for m in PREDICTION_MONTHS]))
+    d = F.col("sold")
+    dated = parcels_df.select("*", months.alias("sold")).withColumns({
+        "transactiondate_year": F.year(d), "transactiondate_month": F.month(d), "transactiondate": F.quarter(d),
+    })
+    return align_columns(dated, training.schema)
+
+
+def parcel_scoring_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring_frame(parcels(spark, tables_dir), parcel_training_frame(spark, tables_dir))
+
+
+PARCEL_SCORING_FRAME_SQL = f"""
+select parcelid, null::double as logerror, y::int as transactiondate_year, m::int as transactiondate_month, 4 as transactiondate,
+  {", ".join(PARCEL_ATTRIBUTES)}
+from parcels, (values (2016), (2017)) years(y), (values (10), (11), (12)) months(m)
+"""
