@@ -9,7 +9,7 @@ variance (one PCA fit, then sliced), and a logistic model gives the probability.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ from tabforge.operators.encode import collapse_rare, equal_width_bands, target_r
 from tabforge.operators.metrics import clipped_log
 from tabforge.operators.models import with_features
 from tabforge.operators.scale import apply_standard, standard_scaler
-from tabforge.operators.validation import holdout_flag
+from tabforge.operators.validation import fold_of, holdout_flag
 from tabforge.plans.shots import KEY, LABEL, RATE_COLUMNS, TOP_ACTIONS, clock_geometry, shots
-from tabforge.session import scratch_path
+from tabforge.session import cut_lineage, scratch_path
 
 VARIANCE_KEPT = 0.95
 DISTANCE_BINS = 10
@@ -95,3 +95,33 @@ def success_probabilities(s: DataFrame, out_dir: str | None = None) -> DataFrame
 
 def shot_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return success_probabilities(shots(spark, tables_dir), scratch_path(spark, "shot_success_model"))
+
+
+def boosted_probabilities(s: DataFrame, folds: int = 5) -> DataFrame:
+    """fold, label and probability ``p`` of every labelled shot, from boosted trees fitted on the other folds."""
+    labelled = s.where(F.col(LABEL).isNotNull())
+    out = None
+    for f in range(folds):
+        feats, cols = shot_features(labelled, labelled.where(fold_of(KEY, folds) != f))
+        vec = with_features(feats, cols).select(F.col(LABEL).cast("double").alias("label"), "features", fold_of(KEY, folds).alias("fold"))
+        vec = cut_lineage(vec)
+        model = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, seed=7).fit(vec.where(F.col("fold") != f))
+        held = model.transform(vec.where(F.col("fold") == f)).select("fold", "label", vector_to_array("probability")[1].alias("p"))
+        out = held if out is None else out.unionByName(held)
+    return out
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of predicted probability: shots, mean prediction and share made."""
+    band = F.least(F.floor(F.col("p") * bands), F.lit(bands - 1)).cast("int")
+    return scored.groupBy(band.alias("band")).agg(F.count("*").alias("n"), F.avg("p").alias("predicted"), F.avg("label").alias("made_rate"))
+
+
+def shot_boosted_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibration of held-out boosted probabilities; the log loss of every fold is written beside them."""
+    out_dir = scratch_path(spark, "shot_boosted_calibration")
+    boosted_probabilities(shots(spark, tables_dir)).write.parquet(f"{out_dir}/scored")
+    scored = spark.read.parquet(f"{out_dir}/scored")
+    loss = -F.avg(F.when(F.col("label") == 1, clipped_log(F.col("p"))).otherwise(clipped_log(1 - F.col("p"))))
+    scored.groupBy("fold").agg(F.count("*").alias("n"), loss.alias("logloss")).write.parquet(f"{out_dir}/fold_report")
+    return calibration(scored)

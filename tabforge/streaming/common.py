@@ -1,15 +1,15 @@
 """Building blocks for incremental jobs: sources, keyed upsert logs and run helpers.
 
 A keyed table is kept as an upsert log: every micro-batch writes the rows it
-changed into its own ``batch_id=<n>`` folder, overwriting that folder if the
-batch is replayed after a failure.  Readers take, per key, the row of the
-highest batch.  Replays therefore never duplicate rows, and the state behind the
+changed below its own ``batch_id=<n>`` folder, and a replay after a failure
+counts once.  Readers take, per key, the row of the highest batch.  Replays therefore never duplicate rows, and the state behind the
 counts lives in the stream's checkpoint.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +48,6 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def completed_folders(spark: SparkSession, pattern: str, marker: str) -> list[str]:
     """Folders matching ``pattern`` that hold ``marker`` (a file written last), sorted."""
     jvm = spark.sparkContext._jvm
@@ -64,24 +58,23 @@ def completed_folders(spark: SparkSession, pattern: str, marker: str) -> list[st
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Idempotent write of one micro-batch's rows.
+    """Write one micro-batch's rows, once.
 
-    Batches are deterministic, so a replayed batch whose folder was committed
-    (``_SUCCESS`` present) is skipped; an attempt that failed left only hidden
-    temporary files, which readers ignore, so the replay appends beside them.
-    Nothing is deleted.
+    Every attempt writes a folder of its own, which counts only once Spark has put
+    its ``_SUCCESS`` marker there.  A batch with a finished attempt is skipped, and
+    ``read_log`` ignores what a broken attempt left behind.
     """
-    target = f"{folder}/batch_id={batch_id}"
-    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
-    df.write.mode("append").parquet(target)
+    batch = f"{folder}/batch_id={batch_id}"
+    if not completed_folders(df.sparkSession, f"{batch}/attempt=*", "_SUCCESS"):
+        df.write.parquet(f"{batch}/attempt=a{uuid.uuid4().hex}")
 
 
 def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All batches of a log folder (empty with ``schema`` when nothing was written)."""
-    if not _exists(spark, folder):
+    """The finished batches of a log folder (empty with ``schema`` when nothing was written)."""
+    finished = completed_folders(spark, f"{folder}/batch_id=*/attempt=*", "_SUCCESS")
+    if not finished:
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
-    return spark.read.parquet(folder)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*finished).drop("attempt")
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -99,4 +92,3 @@ def run_available(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
-

@@ -8,9 +8,11 @@ import tempfile
 import pyarrow.parquet as pq
 
 from oracle_util import assert_same_rows
+from tabforge.streaming.common import read_log, write_batch
 from tabforge.streaming.incidents import (
     INCIDENT_ADDRESS_COUNTS_STREAM_SQL, INCIDENT_DAILY_COUNTS_STREAM_SQL, address_category_counts, daily_counts,
 )
+from tabforge.streaming.valuations import VALUATION_ERROR_STREAM_SQL, valuation_error_stream
 
 
 def _split_source(src_tables: str) -> tuple[str, str]:
@@ -34,3 +36,17 @@ def test_streams_resume_without_double_counting(spark, data_root):
     daily = daily_counts(spark, folder, f"{out}/daily")
     assert_same_rows(counts, tables, INCIDENT_ADDRESS_COUNTS_STREAM_SQL)
     assert_same_rows(daily, tables, INCIDENT_DAILY_COUNTS_STREAM_SQL)
+
+
+def test_valuation_errors_match_sql(spark, data_root):
+    for tables in (f"{data_root}/sf0.01", f"{data_root}/sf0.001"):
+        assert_same_rows(valuation_error_stream(spark, tables), tables, VALUATION_ERROR_STREAM_SQL)
+
+
+def test_unfinished_attempt_is_ignored_and_replay_counts_once(spark):
+    log = tempfile.mkdtemp(prefix="batch-log-")
+    rows = spark.range(3)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}/batch_id=0/attempt=broken")
+    write_batch(rows, log, 0)
+    write_batch(rows, log, 0)
+    assert read_log(spark, log, rows.schema).count() == 3
