@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabforge.session import scratch_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` into a new folder below the shared checkpoint folder and read it back.
 
     Cuts the lineage, fixes values that would otherwise be computed again, and
@@ -16,7 +16,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     split a hot key.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

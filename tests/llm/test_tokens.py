@@ -133,5 +133,18 @@ def test_windows_gather_related_documents():
     assert np.diff(sequence_bounds(150, 64)).tolist() == [64, 64, 16, 4, 2]
 
 
+@pytest.mark.parametrize("shard", [1 << 23, 4000])
+def test_related_documents_meet_across_partitions(spark, shard):
+    rng = np.random.default_rng(2)
+    topics = [["".join(rng.choice(list("abcdefghiklmnoprstuvw"), 7)) for _ in range(12)] for _ in range(40)]
+    texts = [(i, " ".join(rng.permutation(topics[i % 40])[:10])) for i in range(400)]  # made up for the test
+    spread = documents(spark, texts).repartitionByRange(40, "doc_id")  # ten documents each, all of different topics
+    rows = pack_documents(spread, lambda: byte_level_encoder(BYTES), 1, 50_257, 256, shard=shard).toPandas().sort_values(["sequence_id", "offset"])
+    assert set(rows.doc_id) == set(range(400))
+    pairs = rows[rows.sequence_id == rows.sequence_id.shift()].index
+    topic = rows.doc_id % 40
+    assert (topic == topic.shift())[pairs].mean() > 0.6  # by chance: 0.03
+
+
 def test_digest_of_ids_is_little_endian():
     assert hashlib.sha256(np.array([1, 256]).astype("<u4")).digest() == hashlib.sha256(b"\1\0\0\0\0\1\0\0").digest()
