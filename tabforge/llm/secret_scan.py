@@ -3,8 +3,8 @@
 Three patterns find credentials with a known form.  Beside them, every long
 unbroken string is scanned with a sliding window: per character class, the
 Shannon entropy of the window follows from letter counts that change by one
-entering and one leaving character.  Strings matched by the allow-list are
-left out of the entropy scan.
+entering and one leaving character.  What the patterns or the allow-list match
+is blanked before that scan, so that it hides nothing but itself.
 """
 
 from __future__ import annotations
@@ -22,13 +22,17 @@ ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 
-#: Strings that look random but are not secret: counting sequences, identifiers in UUID form, documented sample keys.
+#: Fragments that look random but are not secret: counting sequences, identifiers in UUID form, sample keys of public manuals.
 ALLOWED = (
-    r"(?i)abcdefghijklm|0123456789",
-    r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
-    r"EXAMPLE",
+    r"(?i)abcdefghijklm(?:nopqrstuvwxyz)?|0123456789",
+    r"(?i)(?<![0-9a-z+/=_-])[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![0-9a-z+/=_-])",
+    r"(?:wJalrXUtnFEMI/K7MDENG/bPxRfiCY|je7MtGbClwBF/2Zp9Utk/h3yCo8nvb)?EXAMPLE",
 )
 
+#: Between a small and a capital letter.  Random letters have such a place every four characters, joined words one a word.
+CASE_CHANGE = "(?<=[a-z])(?=[A-Z])"
+LETTERS_A_CHANGE = 6
+
 
 @dataclass(frozen=True)
 class CharacterClass:
@@ -65,16 +69,34 @@ def _placed(found: Column, between: Column) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda acc: acc["out"])).otherwise(none)
 
 
-def _dense_part(found: Column, kind: CharacterClass) -> Column:
-    """Struct (first, last): start of the first and end of the last window with enough entropy; null if none."""
+def _blanked(value: Column, spans: Column) -> Column:
+    """``value`` with spaces in place of every span; ``spans`` are sorted by start and may overlap."""
+
+    def step(acc: Column, s: Column) -> Column:
+        start = F.greatest(acc["at"], s["start"])
+        end = F.greatest(acc["at"], s["end"])
+        out = F.concat(acc["out"], F.substring(value, acc["at"] + 1, start - acc["at"]), F.repeat(F.lit(" "), end - start))
+        return F.when(end > acc["at"], F.struct(end.alias("at"), out.alias("out"))).otherwise(acc)
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    blank = F.aggregate(spans, start, step, lambda acc: F.concat(acc["out"], F.substring(value, acc["at"] + 1, F.length(value))))
+    return F.when(F.size(spans) > 0, blank).otherwise(value)
+
+
+def _dense_parts(found: Column, kind: CharacterClass) -> Column:
+    """Array of (first, last): where windows with enough entropy lie; those that overlap or touch are one part."""
     w = kind.window
     weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(w + 2)])
     least = w * (math.log2(w) - kind.bits)  # entropy >= bits exactly when sum(n log n) <= least
+    none = F.array().cast("array<struct<first:int,last:int>>")
+
+    def closed(acc: Column) -> Column:
+        return F.array_append(acc["parts"], F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
 
     def scan(codes: Column) -> Column:
         start = F.struct(
             F.array_repeat(F.lit(0), len(kind.letters)).alias("counts"), F.lit(0.0).alias("sum"),
-            F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"),
+            F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"), none.alias("parts"),
         )
 
         def step(acc: Column, i: Column) -> Column:
@@ -84,24 +106,30 @@ def _dense_part(found: Column, kind: CharacterClass) -> Column:
             total = acc["sum"] + F.get(weight, up + 1) - F.get(weight, up) + F.coalesce(F.get(weight, down - 1) - F.get(weight, down), F.lit(0.0))
             counts = F.transform(acc["counts"], lambda n, c: n + F.when(c == enters, 1).otherwise(0) - F.when(c == leaves, 1).otherwise(0))
             dense = (i >= w - 1) & (total <= least + 1e-9)
+            apart = dense & (i - w + 1 > acc["last"])
             return F.struct(
                 counts.alias("counts"), total.alias("sum"),
-                F.when(acc["first"].isNull() & dense, i - w + 1).otherwise(acc["first"]).alias("first"),
+                F.when(dense & (acc["first"].isNull() | apart), i - w + 1).otherwise(acc["first"]).alias("first"),
                 F.when(dense, i + 1).otherwise(acc["last"]).alias("last"),
+                F.when(apart, closed(acc)).otherwise(acc["parts"]).alias("parts"),
             )
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda acc: F.when(acc["first"].isNotNull(), closed(acc)).otherwise(none))
 
     codes = F.transform(F.split(found, ""), lambda c: F.instr(F.lit(kind.letters), c) - 1)
     return F.get(F.transform(F.array(codes), scan), F.lit(0))
 
 
+def _case_changes(value: Column) -> Column:
+    return F.size(F.split(value, CASE_CHANGE)) - 1
+
+
 def _spans(places: Column, kind: str) -> Column:
     return F.transform(places, lambda m: F.struct(m["start"].alias("start"), F.lit(RANK[kind]).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
 #: Order of kinds that start at the same place.
-RANK = {"assign": 0, "access": 1, "hex": 2, "entropy": 3}
+RANK = {"assign": 0, "access": 1, "hex": 2, "entropy": 3, "allowed": 4}
 
 
 def find_secrets(df: DataFrame, text: str = "text", classes: tuple[CharacterClass, ...] = CLASSES, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -110,38 +138,46 @@ def find_secrets(df: DataFrame, text: str = "text", classes: tuple[CharacterClas
     Offsets are code points, ends exclusive.  Kinds: ``assign`` (a named
     credential with a value of 8 characters or more), ``access`` (access key
     ids), ``hex`` (32 hexadecimal digits or more) and ``entropy`` (dense windows
-    of strings that hold a digit, match no ``allowed`` pattern and overlap no
-    other secret).  Null and empty texts have none.  Columns of ``df`` named
-    ``secrets`` or ``__*`` are replaced.
+    that touch no other secret and no ``allowed`` fragment, in strings that hold
+    a digit or where small and capital letters alternate as often as in random
+    ones).  Null and empty texts have none.  Columns of ``df`` named ``secrets``
+    or ``__*`` are replaced.
     """
-    patterns = {"assign": ASSIGN, "access": ACCESS, "hex": HEX} | {f"class{i}": c.pattern for i, c in enumerate(classes)}
+    known = {"assign": ASSIGN, "access": ACCESS, "hex": HEX}
+    fragments = {f"allowed{i}": p for i, p in enumerate(allowed)}
+    strings = {f"class{i}": c.pattern for i, c in enumerate(classes)}
+
+    def place(df: DataFrame, value: Column, patterns: dict[str, str]) -> DataFrame:
+        df = df.withColumns({f"__{k}": F.regexp_extract_all(value, F.lit(p), F.lit(0)) for k, p in patterns.items()})
+        return df.withColumns({f"__{k}": F.when(F.size(f"__{k}") > 0, _placed(F.col(f"__{k}"), F.split(value, p, -1))) for k, p in patterns.items()})
+
     value = whole_text(text)
-    df = df.withColumns({f"__{k}": F.regexp_extract_all(value, F.lit(p), F.lit(0)) for k, p in patterns.items()})
-    df = df.withColumns({
-        f"__{k}": F.when(F.size(f"__{k}") > 0, _placed(F.col(f"__{k}"), F.split(value, p, -1))) for k, p in patterns.items()
-    })
+    df = place(df, value, known | fragments)
     df = df.withColumn("__assign", F.filter("__assign", lambda m: F.length(F.regexp_extract(m["found"], ASSIGN, 2)) >= 8))
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    df = df.withColumn("__known", F.concat(*[F.coalesce(_spans(F.col(f"__{k}"), k), empty) for k in ("assign", "access", "hex")]))
+    df = df.withColumn("__known", F.concat(*[F.coalesce(_spans(F.col(f"__{k}"), k), empty) for k in known]))
+    harmless = [F.coalesce(_spans(F.col(f"__{k}"), "allowed"), empty) for k in fragments]
+    df = df.withColumn("__covered", F.sort_array(F.concat("__known", *harmless)))
+    df = place(df.withColumn("__open", _blanked(value, F.col("__covered"))), F.col("__open"), strings)
 
     def dense(i: int, c: CharacterClass) -> Column:
-        open_ = F.filter(f"__class{i}", lambda m: m["found"].rlike("[0-9]") & ~_any(m["found"], allowed))
-        parts = F.transform(open_, lambda m: F.struct(m["start"].alias("start"), _dense_part(m["found"], c).alias("part")))
-        parts = F.filter(parts, lambda p: p["part"]["first"].isNotNull())
-        return F.coalesce(F.transform(parts, lambda p: F.struct(
-            (p["start"] + p["part"]["first"]).alias("start"), F.lit(RANK["entropy"]).alias("rank"), (p["start"] + p["part"]["last"]).alias("end"), F.lit("entropy").alias("kind"),
-        )), empty)
+        least = c.window // LETTERS_A_CHANGE
+        likely = F.filter(f"__class{i}", lambda m: m["found"].rlike("[0-9]") | (_case_changes(m["found"]) > least))
 
-    df = df.withColumn("__dense", F.concat(*[dense(i, c) for i, c in enumerate(classes)]))
-    df = df.withColumn("__dense", F.filter("__dense", lambda d: ~F.exists("__known", lambda k: (k["start"] < d["end"]) & (d["start"] < k["end"]))))
-    return df.withColumn("secrets", F.sort_array(F.concat("__known", F.array_distinct("__dense")))).drop(*[f"__{k}" for k in patterns], "__known", "__dense")
+        def spans(m: Column) -> Column:
+            def random(p: Column) -> Column:
+                part = F.substring(m["found"], p["first"] + 1, p["last"] - p["first"])
+                return m["found"].rlike("[0-9]") | (_case_changes(part) * LETTERS_A_CHANGE > F.length(part))
+
+            return F.transform(F.filter(_dense_parts(m["found"], c), random), lambda p: F.struct(
+                (m["start"] + p["first"]).alias("start"), F.lit(RANK["entropy"]).alias("rank"), (m["start"] + p["last"]).alias("end"), F.lit("entropy").alias("kind"),
+            ))
 
+        return F.coalesce(F.flatten(F.transform(likely, spans)), empty)
 
-def _any(value: Column, patterns: tuple[str, ...]) -> Column:
-    found = F.lit(False)
-    for p in patterns:
-        found = found | value.rlike(p)
-    return found
+    df = df.withColumn("__dense", F.concat(*[dense(i, c) for i, c in enumerate(classes)]))
+    made = [f"__{k}" for k in (*known, *fragments, *strings, "known", "covered", "open", "dense")]
+    return df.withColumn("secrets", F.sort_array(F.concat("__known", F.array_distinct("__dense")))).drop(*made)
 
 
 def span_list(spans: Column) -> Column:
