@@ -17,16 +17,19 @@ from tabforge.llm.lexicon import TextEncoder, open_published, publish_lexicon
 from tabforge.llm.merges import word_merger
 from tabforge.llm.near_copies import near_groups
 from tabforge.llm.packing import pack_documents
+from tabforge.llm.ranked_search import search
 from tabforge.llm.repeated_spans import remove_repeats
 from tabforge.llm.secret_scan import find_secrets, span_list
 from tabforge.llm.sharding import balance
 from tabforge.llm.statistics import COUNTS, FEATURES, add_statistics
 from tabforge.llm.tables import stored
+from tabforge.llm.token_alignment import align, byte_level, word_pieces
 from tabforge.llm.token_files import byte_level_encoder, library_encoder, read_documents, slices, write_token_files
+from tabforge.llm.toxicity import fit_toxicity
 from tabforge.sources.tables import read_table
 
 SHARDS = 8
-WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_TOKENIZER, BYTE_TOKENIZER, PIECE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 WORD_VOCABULARY, BYTE_VOCABULARY = 49_408, 50_257
 END_ID = 1
 #: Documents with fewer words, or a larger share of words in repeated windows, fail whatever was learned.
@@ -151,3 +154,24 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once passages of 100 bytes that occur earlier are removed."""
     return remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's byte-level tokens and word pieces correspond, and how common its links are in the corpus."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    first, second = tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER)
+    return align(documents, lambda: byte_level(first), lambda: word_pieces(second)).documents
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a document is toxic; a quarter of the documents never takes part in fitting."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    model = fit_toxicity(documents.where(~held_out).join(labels.where("label is not null"), "doc_id"))
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "findings")
+
+
+def benchmark_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, weighted by how telling the shared terms are."""
+    return search(read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))

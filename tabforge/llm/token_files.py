@@ -82,12 +82,8 @@ BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 
 @lru_cache(maxsize=1)
-def byte_level_encoder(path: str) -> Encode:
-    """Encodes whole texts with a byte-level vocabulary file of the ``tokenizers`` library.
-
-    The ids are those of that library; ``tiktoken`` merges the same vocabulary
-    several times faster where most words are rare.
-    """
+def byte_level_vocabulary(path: str):
+    """The bytes of every token of a byte-level vocabulary file, and a ``tiktoken`` encoding of the same vocabulary."""
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
@@ -95,10 +91,20 @@ def byte_level_encoder(path: str) -> Encode:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     value = {c: b for b, c in enumerate(byte_letters())}
     ranks = {bytes(value[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    merges = tiktoken.Encoding("vocabulary", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens=special)
+    return ranks, tiktoken.Encoding("vocabulary", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+
+def byte_level_encoder(path: str, special: str | frozenset[str] = "all") -> Encode:
+    """Encodes whole texts with a byte-level vocabulary file of the ``tokenizers`` library.
+
+    The ids are those of that library; ``tiktoken`` merges the same vocabulary
+    several times faster where most words are rare.  Special tokens other than
+    those in ``special`` are ordinary text.
+    """
+    merges = byte_level_vocabulary(path)[1]
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [merges.encode_to_numpy(t.as_py() or "", allowed_special="all") for t in texts]
+        ids = [merges.encode_to_numpy(t.as_py() or "", allowed_special=special, disallowed_special=()) for t in texts]
         return np.cumsum([0, *map(len, ids)]), np.concatenate(ids).astype(np.int64) if ids else np.zeros(0, np.int64)
 
     return encode
