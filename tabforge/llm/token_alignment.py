@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tabforge.llm.tables import stored
 from tabforge.llm.token_files import Encode, byte_level_encoder, byte_level_vocabulary, slices
 
-BLOCK_BYTES = 8 << 20  # text that shares one list of pairs
+BLOCK_BYTES = 2 << 20  # text that shares one list of pairs; a task needs some 150 times as much memory
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
