@@ -31,6 +31,8 @@ from tabforge.llm.tables import stored
 from tabforge.session import scratch_path
 
 ROWS = 1024  # sequences in a record batch
+LINE = 64  # plain words encoded as one line
+PLAIN_SIGNS = (".", ",", ";", ":", "!", "?")
 
 #: Encodes a batch of texts: where each text's ids start (one entry more than texts), and all ids.
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -65,15 +67,53 @@ def _tokenizer(path: str):
     return found
 
 
+def _pieces(word: str) -> int:
+    """How many pieces a plain word has: its letters, and a sign behind them; 0 for all other words."""
+    core = word.strip(" \n")
+    return 1 if core.isalpha() else 2 if core[-1:] in PLAIN_SIGNS and core[:-1].isalpha() else 0
+
+
 def library_encoder(path: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-    """Encodes words with the ``tokenizers`` library, without special tokens around them."""
+    """Encodes words with the ``tokenizers`` library, without special tokens around them.
+
+    Where the vocabulary marks the ends of pieces, plain words are joined to
+    lines, which the library encodes twice as fast as single words.  A line with
+    more pieces than its words should have is encoded word by word.
+    """
     tokenizer = _tokenizer(path)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    closes = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        closes[[i for t, i in tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def single(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return lengths, np.fromiter(chain.from_iterable(ids), np.int64, int(lengths.sum()))
 
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pieces = np.fromiter(map(_pieces, words), np.int64, len(words)) if suffix else np.zeros(len(words), np.int64)
+        plain = np.flatnonzero(pieces)
+        groups = [plain[i : i + LINE] for i in range(0, len(plain), LINE)]
+        order, sizes, parts = [np.flatnonzero(pieces == 0)], [], []
+        for rows, line in zip(groups, tokenizer.encode_batch_fast([" ".join([words[i] for i in g]) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(line.ids, np.int64)
+            ends = np.flatnonzero(closes[ids]) + 1
+            if len(ends) != pieces[rows].sum():
+                order[0] = np.append(order[0], rows)
+                continue
+            order.append(rows)
+            sizes.append(np.diff(ends[np.cumsum(pieces[rows]) - 1], prepend=0))
+            parts.append(ids)
+        lengths, ids = single([words[i] for i in order[0]])
+        if not parts:
+            order = order[0]
+        else:
+            order, lengths, ids = np.concatenate(order), np.concatenate([lengths, *sizes]), np.concatenate([ids, *parts])
+        own, at = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        own[order], at[order] = lengths, np.cumsum(lengths) - lengths
+        return own, ids[np.repeat(at - np.cumsum(own) + own, own) + np.arange(len(ids))]
+
     return encode
 
 
