@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tabforge.operators.columns import numeric_columns, string_columns
 from tabforge.operators.ensemble import stack_regressors
 from tabforge.operators.profile import sample_skewness
+from tabforge.operators.regressors import ExtraTrees
 from tabforge.plans.houses import KEY, SKEW_THRESHOLD, TARGET, houses
 from tabforge.session import scratch_path
 
@@ -59,8 +60,7 @@ def base_regressors(rows: int) -> dict:
     """
     return {
         "gbt": GBTRegressor(maxIter=20, maxDepth=4, stepSize=0.1, seed=7),
-        "extra_trees": RandomForestRegressor(numTrees=20, bootstrap=False, featureSubsetStrategy="onethird",
-                                             maxDepth=8, seed=7),
+        "extra_trees": ExtraTrees(),
         "random_forest": RandomForestRegressor(numTrees=20, maxDepth=8, seed=7),
         "ridge": LinearRegression(regParam=10.0 / max(rows, 1), elasticNetParam=0.0, standardization=False),
         "lasso": LinearRegression(regParam=0.005, elasticNetParam=1.0, standardization=False),
