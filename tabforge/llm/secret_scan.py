@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 
+BLOCK = 4096  # characters rewritten at once
+
 #: Fragments that look random but are not secret: counting sequences, identifiers in UUID form, sample keys of public manuals.
 ALLOWED = (
     r"(?i)abcdefghijklm(?:nopqrstuvwxyz)?|0123456789",
@@ -55,32 +58,70 @@ CLASSES = (
 )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` reads it inside a loop."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _placed(found: Column, between: Column) -> Column:
     """Array of (start, end, found) in code points, from the matches and the texts between them."""
     none = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
-    def step(acc: Column, i: Column) -> Column:
-        start = acc["at"] + F.length(F.get(between, i))
-        end = start + F.length(F.get(found, i))
-        match = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("found"))
-        return F.struct(end.alias("at"), F.array_append(acc["out"], match).alias("out"))
+    def place(between: Column) -> Column:
+        def step(acc: Column, i: Column) -> Column:
+            start = acc["at"] + F.length(F.get(between, i))
+            end = start + F.length(F.get(found, i))
+            match = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("found"))
+            return F.struct(end.alias("at"), F.array_append(acc["out"], match).alias("out"))
+
+        start = F.struct(F.lit(0).alias("at"), none.alias("out"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda acc: acc["out"])
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("out"))
-    return F.when(F.size(found) > 0, F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda acc: acc["out"])).otherwise(none)
+    return F.when(F.size(found) > 0, _once(between, place)).otherwise(none)
 
 
-def _blanked(value: Column, spans: Column) -> Column:
-    """``value`` with spaces in place of every span; ``spans`` are sorted by start and may overlap."""
+def _merged(spans: Column) -> Column:
+    """Spans, sorted by start, with overlapping ones joined to one."""
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def closed(acc: Column) -> Column:
+        return F.when(acc["start"].isNull(), acc["out"]).otherwise(F.array_append(acc["out"], F.struct(acc["start"].alias("start"), acc["end"].alias("end"))))
 
     def step(acc: Column, s: Column) -> Column:
-        start = F.greatest(acc["at"], s["start"])
-        end = F.greatest(acc["at"], s["end"])
-        out = F.concat(acc["out"], F.substring(value, acc["at"] + 1, start - acc["at"]), F.repeat(F.lit(" "), end - start))
-        return F.when(end > acc["at"], F.struct(end.alias("at"), out.alias("out"))).otherwise(acc)
+        joins = F.coalesce(s["start"] < acc["end"], F.lit(False))
+        return F.struct(
+            F.when(joins, acc["start"]).otherwise(s["start"]).alias("start"), F.when(joins, F.greatest(acc["end"], s["end"])).otherwise(s["end"]).alias("end"),
+            F.when(joins, acc["out"]).otherwise(closed(acc)).alias("out"),
+        )
+
+    nothing = F.lit(None).cast("int")
+    return F.aggregate(spans, F.struct(nothing.alias("start"), nothing.alias("end"), none.alias("out")), step, closed)
+
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    blank = F.aggregate(spans, start, step, lambda acc: F.concat(acc["out"], F.substring(value, acc["at"] + 1, F.length(value))))
-    return F.when(F.size(spans) > 0, blank).otherwise(value)
+def _replaced(value: Column, spans: Column, piece: Callable[[Column, Column], Column]) -> Column:
+    """``value`` with ``piece(first, length)`` in place of every span; ``spans`` are sorted by start and may overlap.
+
+    The text is rewritten in blocks, so that the work follows its length and not
+    its length times the number of spans.  A span gives a piece in each block it
+    reaches; ``first`` is true in the block where it starts.
+    """
+
+    def rewrite(spans: Column) -> Column:
+        def block(text: Column, k: Column) -> Column:
+            low = k * BLOCK
+
+            def step(acc: Column, s: Column) -> Column:
+                start, end = F.greatest(s["start"] - low, F.lit(0)), F.least(s["end"] - low, F.lit(BLOCK))
+                out = F.concat(acc["out"], F.substring(text, acc["at"] + 1, start - acc["at"]), piece(s["start"] >= low, end - start))
+                return F.struct(end.alias("at"), out.alias("out"))
+
+            own = F.filter(spans, lambda s: (s["end"] > low) & (s["start"] < low + BLOCK))
+            start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+            return F.aggregate(own, start, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.lit(BLOCK))))
+
+        return F.array_join(F.transform(F.regexp_extract_all(value, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), block), "")
+
+    return F.when(F.size(spans) > 0, _once(_merged(spans), rewrite)).otherwise(value)
 
 
 def _dense_parts(found: Column, kind: CharacterClass) -> Column:
@@ -158,7 +199,7 @@ def find_secrets(df: DataFrame, text: str = "text", classes: tuple[CharacterClas
     df = df.withColumn("__known", F.concat(*[F.coalesce(_spans(F.col(f"__{k}"), k), empty) for k in known]))
     harmless = [F.coalesce(_spans(F.col(f"__{k}"), "allowed"), empty) for k in fragments]
     df = df.withColumn("__covered", F.sort_array(F.concat("__known", *harmless)))
-    df = place(df.withColumn("__open", _blanked(value, F.col("__covered"))), F.col("__open"), strings)
+    df = place(df.withColumn("__open", _replaced(value, F.col("__covered"), lambda first, length: F.repeat(F.lit(" "), length))), F.col("__open"), strings)
 
     def dense(i: int, c: CharacterClass) -> Column:
         least = c.window // LETTERS_A_CHANGE
@@ -187,13 +228,5 @@ def span_list(spans: Column) -> Column:
 
 def redact(df: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """Replace every secret in the text by ``mark``; overlapping secrets become one mark.  Clean rows stay as they are."""
-    df = find_secrets(df, text)
-
-    def step(acc: Column, s: Column) -> Column:
-        fresh = s["start"] >= acc["at"]
-        piece = F.concat(acc["out"], F.substring(F.col(text), acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(fresh, piece).otherwise(acc["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("secrets", start, step, lambda acc: F.concat(acc["out"], F.substring(F.col(text), acc["at"] + 1, F.length(F.col(text)))))
-    return df.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(F.col(text))).drop("secrets")
+    found = find_secrets(df, text)
+    return found.withColumn(text, _replaced(F.col(text), F.col("secrets"), lambda first, length: F.when(first, F.lit(mark)).otherwise(F.lit("")))).drop("secrets")

@@ -23,3 +23,12 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
 def whole_text(text: str = "text") -> Column:
     """The text column with null read as empty."""
     return F.coalesce(F.col(text), F.lit(""))
+
+
+def apart(df: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with private names for all columns but ``used``, and the expressions that give the names back.
+
+    An operator that adds columns of its own then leaves those of ``df`` alone.
+    """
+    private = {c: c if c in used else f"own{i}" for i, c in enumerate(df.columns)}
+    return df.select(*[F.col(f"`{c}`").alias(p) for c, p in private.items()]), [F.col(f"`{p}`").alias(c) for c, p in private.items()]

@@ -20,3 +20,12 @@ def test_stages_keep_columns_and_drop_only_what_they_should(spark, sf_small):
     packed = corpus_pipeline.packing(spark, docs, sf_small).toPandas()
     assert set(packed.doc_id) == set(before)
     assert (packed.groupby("doc_id").length.sum() == packed.groupby("doc_id").doc_tokens.first()).all()
+
+
+def test_stages_leave_columns_with_their_own_names_alone(spark, sf_small):
+    # Made-up columns with names that the operators use themselves; the credential is invented.
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").selectExpr(
+        "*", "'mine' as kept", "7 as n_words", "doc_id as secrets", "1.5D as log_words", "'x' as keep_id", "text is null as `a.b`")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, sf_small), name)
+        assert docs.where("kept = 'mine' and n_words = 7 and secrets = doc_id and log_words = 1.5 and keep_id = 'x'").count() == docs.count() > 0
