@@ -13,33 +13,37 @@ from tabforge.llm import jobs
 from tabforge.llm.exact_copies import mark_copies
 from tabforge.llm.near_copies import near_groups
 from tabforge.llm.secret_scan import redact
-from tabforge.llm.tables import stored
+from tabforge.llm.tables import apart, stored
 from tabforge.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or rejected by the learned rules."""
-    return jobs.accepted(docs, sf_dir)
+    rows, own = apart(docs, "doc_id", "text")
+    return jobs.accepted(rows, sf_dir).select(own)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the largest id."""
-    return mark_copies(docs).where("kept").select(docs.columns)
+    rows, own = apart(docs, "doc_id", "text")
+    return mark_copies(rows).where("kept").select(own)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of near copies, keep the document with the smallest id."""
-    groups = near_groups(docs.select("doc_id", "text"))
+    rows, own = apart(docs, "doc_id", "text")
+    groups = near_groups(rows.select("doc_id", "text"))
     dropped = groups.groupBy("doc_id").agg(F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays")).where("not stays")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return rows.join(dropped, "doc_id", "left_anti").select(own)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets inside the texts; every document stays."""
-    clean = redact(docs)
+    rows, own = apart(docs, "doc_id", "text")
+    clean = redact(rows).select(own)
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
-    return clean.select(docs.columns)
+    return clean
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
