@@ -34,12 +34,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Read Parquet under ``path`` (a folder of files, or one file) as a stream,
-    oldest files first, a few files per batch."""
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Read Parquet under ``path`` (a folder of files, or one file) as a stream, oldest files first.
+
+    Batches are cut by size, not by number of files: each batch has a fixed cost
+    (state commits, output folders), which many small files would multiply."""
     reader = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
     )
     if _is_file(spark, path):

@@ -3,6 +3,7 @@ new files arrive (including repeated copies of earlier reports) counts nothing t
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -38,6 +39,17 @@ def test_streams_resume_without_double_counting(spark, data_root):
     assert_same_rows(daily, tables, INCIDENT_DAILY_COUNTS_STREAM_SQL)
 
 
+def test_small_files_share_a_batch(spark, sf_small):
+    table = pq.read_table(f"{sf_small}/incidents.parquet")
+    folder, out = tempfile.mkdtemp(prefix="incident-arrivals-"), tempfile.mkdtemp(prefix="stream-state-")
+    step = -(-table.num_rows // 6)
+    for i in range(6):
+        pq.write_table(table.slice(i * step, step), f"{folder}/part-{i}.parquet")
+    counts = address_category_counts(spark, folder, f"{out}/counts")
+    assert_same_rows(counts, sf_small, INCIDENT_ADDRESS_COUNTS_STREAM_SQL)
+    assert len(os.listdir(f"{out}/counts/table")) == 1
+
+
 def test_valuation_errors_match_sql(spark, data_root):
     for tables in (f"{data_root}/sf0.01", f"{data_root}/sf0.001"):
         assert_same_rows(valuation_error_stream(spark, tables), tables, VALUATION_ERROR_STREAM_SQL)
