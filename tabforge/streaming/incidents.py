@@ -60,11 +60,13 @@ def daily_counts(spark: SparkSession, source: str, folder: str, max_days: int =
     partial, late = f"{folder}/partial", f"{folder}/late"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("late", is_late(max_days))
+        # Kept for both outputs, which would each de-duplicate the batch again.
+        tagged = batch.withColumn("late", is_late(max_days)).persist()
         write_batch(tagged.where("late").drop("late"), late, batch_id)
         on_time = tagged.where(~F.col("late"))
         write_batch(on_time.groupBy("pddistrict", F.to_date("dates").alias("day")).agg(F.count(F.lit(1)).alias("n")),
                     partial, batch_id)
+        tagged.unpersist()
 
     run_available(stream.writeStream.foreachBatch(handle), f"{folder}/checkpoint")
     log = read_log(spark, partial, _DAILY_SCHEMA)

@@ -48,6 +48,8 @@ def test_small_files_share_a_batch(spark, sf_small):
     counts = address_category_counts(spark, folder, f"{out}/counts")
     assert_same_rows(counts, sf_small, INCIDENT_ADDRESS_COUNTS_STREAM_SQL)
     assert len(os.listdir(f"{out}/counts/table")) == 1
+    assert_same_rows(daily_counts(spark, folder, f"{out}/daily"), sf_small, INCIDENT_DAILY_COUNTS_STREAM_SQL)
+    assert len(os.listdir(f"{out}/daily/partial")) == 1
 
 
 def test_valuation_errors_match_sql(spark, data_root):
