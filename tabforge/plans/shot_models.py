@@ -5,6 +5,9 @@ labelled rows only), clock and angle features, date parts of the game date,
 period and collapsed action-type indicators and equal-width distance bins.
 They are standardised and reduced by principal components to 95% of the
 variance (one PCA fit, then sliced), and a logistic model gives the probability.
+
+Joins on the shot's key are shuffled (``merge`` hint): a few compressed columns
+of many shots look small enough to broadcast, but fill the driver once read.
 """
 
 from __future__ import annotations
@@ -36,9 +39,9 @@ def shot_features(s: DataFrame, fit_rows: DataFrame) -> tuple[DataFrame, list[st
         r = rates.where(F.col("column") == c).select(F.col("level").alias(c), F.col("rate").alias(f"rate_{c}"))
         d = d.join(r, c, "left")
         rate_cols.append(f"rate_{c}")
-    d = d.join(clock_geometry(s), KEY)
+    d = d.join(clock_geometry(s).hint("merge"), KEY)
     actions = collapse_rare(s.select(KEY, "action_type"), "action_type", TOP_ACTIONS, "others", "grp").select(KEY, "grp")
-    d = d.join(actions, KEY)
+    d = d.join(actions.hint("merge"), KEY)
     groups = sorted(r[0] for r in actions.select("grp").distinct().collect())
     periods = sorted(r[0] for r in s.select("period").distinct().collect())
     ind = {f"act_{k}": (F.col("grp") == g).cast("int") for k, g in enumerate(groups)}
@@ -53,11 +56,11 @@ def shot_features(s: DataFrame, fit_rows: DataFrame) -> tuple[DataFrame, list[st
 def fit_predict(s: DataFrame, fit_rows: DataFrame, apply_rows: DataFrame) -> DataFrame:
     """Fit on labelled ``fit_rows``; return key, probability of a make for ``apply_rows``."""
     feats, cols = shot_features(s, fit_rows)
-    fit_d = feats.join(fit_rows.select(KEY), KEY)
+    fit_d = feats.join(fit_rows.select(KEY).hint("merge"), KEY)
     scaler = standard_scaler(fit_d, cols)
     scaled = feats.select(KEY, LABEL, *apply_standard(cols, scaler))
     vec = with_features(scaled, cols, "raw")
-    fit_v = vec.join(fit_rows.select(KEY), KEY).withColumn("label", F.col(LABEL).cast("double")).persist()
+    fit_v = vec.join(fit_rows.select(KEY).hint("merge"), KEY).withColumn("label", F.col(LABEL).cast("double")).persist()
     pca = PCA(k=len(cols), inputCol="raw", outputCol="pcs").fit(fit_v)
     cum, keep = 0.0, len(cols)
     for i, v in enumerate(pca.explainedVariance.toArray()):
@@ -70,7 +73,7 @@ def fit_predict(s: DataFrame, fit_rows: DataFrame, apply_rows: DataFrame) -> Dat
         return slicer.transform(pca.transform(df))
     lr = LogisticRegression(maxIter=50, regParam=0.001).fit(reduce(fit_v))
     fit_v.unpersist()
-    out = lr.transform(reduce(vec.join(apply_rows.select(KEY), KEY)))
+    out = lr.transform(reduce(vec.join(apply_rows.select(KEY).hint("merge"), KEY)))
     return out.select(KEY, vector_to_array("probability")[1].alias(LABEL))
 
 
@@ -84,7 +87,7 @@ def success_probabilities(s: DataFrame, out_dir: str | None = None) -> DataFrame
         y = F.col(LABEL)
         def loss(p):
             return -F.avg(F.when(y == 1, clipped_log(p)).otherwise(clipped_log(F.lit(1.0) - p)))
-        held.select(KEY, LABEL).join(pred, KEY).agg(
+        held.select(KEY, LABEL).join(pred.hint("merge"), KEY).agg(
             F.count(F.lit(1)).alias("n"), loss(F.col("p")).alias("logloss"), loss(F.lit(rate)).alias("base_logloss")
         ).write.parquet(f"{out_dir}/holdout_report")
     out = fit_predict(s, labelled, s.where(F.col(LABEL).isNull()))
