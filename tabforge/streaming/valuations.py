@@ -24,7 +24,8 @@ def baseline_errors(spark: SparkSession, source: str, parcels: DataFrame, folder
     neither late sales nor the division into files matters.  Sales without a
     parcel count under a null county.
     """
-    counties = parcels.groupBy("parcelid").agg(F.min("regionidcounty").alias("regionidcounty"))
+    # Shuffled to the sales: two compressed columns look small enough to broadcast, but hold every parcel.
+    counties = parcels.groupBy("parcelid").agg(F.min("regionidcounty").alias("regionidcounty")).hint("merge")
     error = F.col("logerror") - BASELINE_LOGERROR
 
     def add(batch: DataFrame, batch_id: int) -> None:

@@ -9,11 +9,12 @@ import tempfile
 import pyarrow.parquet as pq
 
 from oracle_util import assert_same_rows
+from tabforge.sources.tables import read_table
 from tabforge.streaming.common import read_log, write_batch
 from tabforge.streaming.incidents import (
     INCIDENT_ADDRESS_COUNTS_STREAM_SQL, INCIDENT_DAILY_COUNTS_STREAM_SQL, address_category_counts, daily_counts,
 )
-from tabforge.streaming.valuations import VALUATION_ERROR_STREAM_SQL, valuation_error_stream
+from tabforge.streaming.valuations import VALUATION_ERROR_STREAM_SQL, baseline_errors, valuation_error_stream
 
 
 def _split_source(src_tables: str) -> tuple[str, str]:
@@ -57,6 +58,17 @@ def test_valuation_errors_match_sql(spark, data_root):
         assert_same_rows(valuation_error_stream(spark, tables), tables, VALUATION_ERROR_STREAM_SQL)
 
 
+def test_small_files_of_sales_share_a_batch(spark, sf_small):
+    table = pq.read_table(f"{sf_small}/valuation_errors.parquet")
+    folder, out = tempfile.mkdtemp(prefix="sale-arrivals-"), tempfile.mkdtemp(prefix="stream-state-")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{folder}/part-0.parquet")
+    pq.write_table(table.slice(half), f"{folder}/part-1.parquet")
+    errors = baseline_errors(spark, folder, read_table(spark, sf_small, "parcels"), out)
+    assert_same_rows(errors, sf_small, VALUATION_ERROR_STREAM_SQL)
+    assert len(os.listdir(f"{out}/sums")) == 1
+
+
 def test_unfinished_attempt_is_ignored_and_replay_counts_once(spark):
     log = tempfile.mkdtemp(prefix="batch-log-")
     rows = spark.range(3)
