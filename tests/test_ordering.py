@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import statistics
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.stats import erfinv, normal_quantile
 from tabforge.operators.ordering import average_ranks, exact_percentiles, expand_positions, prefix_sums
-from tabforge.operators.profile import window_trend
+from tabforge.operators.profile import spearman_matrix, window_trend
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +92,10 @@ def test_window_trend_matches_brute_force(spark, buckets):
         ys = [y for x, y in pts if a - 100 <= x <= a + 100]
         assert got[a][0] == len(ys)
         assert got[a][1] == pytest.approx(sum(ys) / len(ys))
+
+
+def test_rank_tables_are_not_broadcast(spark):
+    rows = spark.range(500).selectExpr("cast(id % 90 as double) as x", "cast(id * id % 101 as double) as y")
+    found = spearman_matrix(rows, ["x", "y"])
+    assert len(found.collect()) == 4
+    assert not re.search(r"BroadcastHashJoin \[a#", found._jdf.queryExecution().executedPlan().toString())
