@@ -29,7 +29,7 @@ from tabforge.operators.neighbours import nearest_neighbours, vote
 from tabforge.operators.scale import apply_standard, standard_scaler
 from tabforge.operators.ranking import roc_auc
 from tabforge.plans.passengers import FARE_EDGES, KEY, LABEL, age_group_median_fill, holdout_part, passengers, title_features
-from tabforge.session import scratch_path
+from tabforge.session import cut_lineage, scratch_path
 
 FEATURES = ["title_code", "sex_code", "pclass", "age_filled", "age_band", "fare_band", "port", "family_size", "is_alone"]
 
@@ -68,13 +68,17 @@ def _tuned(estimator, grid, fit_df: DataFrame):
 
 
 def compare_models(feats: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Tune and compare the nine learners; the best one's predictions for unlabelled passengers go to ``out_dir``.
+
+    The features are stored first: the many small jobs of the fits would each plan their whole derivation again."""
+    feats = cut_lineage(feats)
     lab = feats.where(F.col(LABEL).isNotNull()).withColumn("label", F.col(LABEL).cast("double"))
     lab = lab.withColumn("part", holdout_part(KEY))
     scaler = standard_scaler(lab.where(F.col("part") == "fit"), FEATURES)
     feats = feats.select(*[c for c in feats.columns if c not in FEATURES], *apply_standard(FEATURES, scaler))
     lab = lab.select(*[c for c in lab.columns if c not in FEATURES], *apply_standard(FEATURES, scaler))
     rff = random_fourier_features(FEATURES, 40, 0.05)
-    lab = with_features(lab.select("*", *rff), FEATURES).persist()
+    lab = cut_lineage(with_features(lab.select("*", *rff), FEATURES)).persist()
     rff_cols = [f"rff{j}" for j in range(40)]
     lab_rff = with_features(lab.drop("features"), rff_cols)
     fit_df, hold = lab.where(F.col("part") == "fit"), lab.where(F.col("part") == "holdout")
@@ -118,8 +122,9 @@ def compare_models(feats: DataFrame, out_dir: str | None = None) -> DataFrame:
     nn = nearest_neighbours(vec(fit_df), vec(hold).drop("label"), KEY, "v", "label", k)
     share1 = nn.groupBy(KEY).agg((F.sum("label") / F.lit(float(k))).alias("score"))
     kscored = share1.join(hold.select(KEY, "label"), KEY).select(
-        F.col("label").cast("int").alias("y"), (F.col("score") > 0.5).cast("int").alias("pred"), "score")
+        F.col("label").cast("int").alias("y"), (F.col("score") > 0.5).cast("int").alias("pred"), "score").persist()
     results.append(_metrics(kscored, "knn"))
+    kscored.unpersist()
 
     spark = feats.sparkSession
     table = spark.createDataFrame(results, "model string, accuracy double, f1 double, auc double")
